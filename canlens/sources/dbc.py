@@ -63,8 +63,8 @@ def _signal_struct(line: Column) -> Column:
     return F.struct(
         _field(line, 1).alias("signal"),
         F.when(mux != "", mux).alias("mux"),
-        _field(line, 3).cast("int").alias("bit_start"),
-        _field(line, 4).cast("int").alias("bit_length"),
+        _field(line, 3).try_cast("int").alias("bit_start"),
+        _field(line, 4).try_cast("int").alias("bit_length"),
         F.when(order == "1", F.lit("LittleEndian")).otherwise(F.lit("BigEndian")).alias("byte_order"),
         (_field(line, 6) == "-").alias("signed"),
         F.coalesce(_number(_field(line, 7)), F.lit(1.0)).alias("multiplier"),
@@ -102,13 +102,13 @@ def parse_dbc_blocks(dbc_files: DataFrame) -> DataFrame:
     parsed = blocks.select(
         "dbc",
         "block_no",
-        F.regexp_extract(head, MESSAGE_LINE, 1).cast("long").alias("raw_id"),
+        F.regexp_extract(head, MESSAGE_LINE, 1).try_cast("long").alias("raw_id"),
         F.regexp_extract(head, MESSAGE_LINE, 2).alias("message"),
-        F.regexp_extract(head, MESSAGE_LINE, 3).cast("int").alias("data_length"),
+        F.regexp_extract(head, MESSAGE_LINE, 3).try_cast("int").alias("data_length"),
         F.regexp_extract(head, MESSAGE_LINE, 4).alias("sender"),
         "extra_senders",
         F.transform(F.filter(sg_lines, lambda l: l.rlike(SIGNAL_LINE)), _signal_struct).alias("signal_defs"),
-    ).where(F.col("message") != "")
+    ).where((F.col("message") != "") & F.col("raw_id").isNotNull())
 
     raw_id_text = F.col("raw_id").cast("string")
     extra = F.flatten(
