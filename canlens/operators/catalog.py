@@ -158,7 +158,9 @@ class Catalog:
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return dbc_text.parse_dbc_blocks(self.dbc_files)
+        """Parsed dictionaries, cached: they are small (one row per message)
+        and every catalog table and the decoder read them."""
+        return dbc_text.parse_dbc_blocks(self.dbc_files).cache()
 
     @cached_property
     def units(self) -> DataFrame:
