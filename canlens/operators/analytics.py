@@ -114,6 +114,9 @@ def latest_frame_per_id(typed: DataFrame) -> DataFrame:
     frames = typed.where(F.col("ts").isNotNull() & F.col("bus").isNotNull() & F.col("ide_norm").isNotNull())
     return (
         frames.groupBy("bus", "ide_norm")
-        .agg(F.max(F.struct("ts", "data")).alias("last"), F.count(F.lit(1)).alias("n_frames"))
+        .agg(
+            F.max(F.struct("ts", F.col("data").isNotNull().alias("has_data"), "data")).alias("last"),
+            F.count(F.lit(1)).alias("n_frames"),
+        )
         .select("bus", "ide_norm", F.col("last.ts").alias("ts"), F.col("last.data").alias("data"), "n_frames")
     )

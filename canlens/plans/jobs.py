@@ -47,9 +47,17 @@ class Fleet:
     def catalog(self) -> Catalog:
         return Catalog(self.table("dbc_files"), self.table("deployments"), self.table("unit_maps"))
 
-    @property
+    @cached_property
     def frame_log(self) -> DataFrame:
-        return self.table("frame_log")
+        """The frame log, spread over the cluster's cores when the files give
+        fewer input splits than that (a large log has many splits already,
+        so no shuffle is added there). Filters and column pruning still
+        reach the Parquet scan below the spread."""
+        frames = self.table("frame_log")
+        cores = self.spark.sparkContext.defaultParallelism
+        if frames.rdd.getNumPartitions() < cores:
+            frames = frames.repartition(cores)
+        return frames
 
     def typed(self, where=None) -> DataFrame:
         """Typed frames; `where` filters raw columns before typing, so it
