@@ -79,7 +79,9 @@ def extract_field(word: Column, lsb: Column, bit_length: Column, signed: Column)
 
 
 def physical_value(raw: Column, signed: Column, multiplier: Column, offset: Column) -> Column:
-    """raw * multiplier + offset; an unsigned raw with the top bit set is
-    read as its unsigned value."""
-    as_double = raw.cast("double") + F.when(~signed & (raw < 0), F.lit(18446744073709551616.0)).otherwise(F.lit(0.0))
+    """raw * multiplier + offset. An unsigned raw with the top bit set is a
+    value of 2^63 or more; it goes through an exact decimal so that it is
+    rounded to a double once."""
+    unsigned_big = (raw.cast("decimal(20,0)") + F.lit("18446744073709551616").cast("decimal(20,0)")).cast("double")
+    as_double = F.when(~signed & (raw < 0), unsigned_big).otherwise(raw.cast("double"))
     return as_double * multiplier + offset
