@@ -71,7 +71,19 @@ def _lit(p: str, lexical: Column, xsd: str) -> tuple[str, Column]:
 
 def triples_frames(frame_log: DataFrame, only=None, dedup: bool = True) -> DataFrame:
     """Logged frames: type, bus, time, payload and hex ID. Rows without an
-    ID, time or payload have no IRI and give nothing."""
+    ID, time or payload have no IRI and give nothing.
+
+    Frames are first grouped by (ID, time, payload), the parts of the
+    subject, with the set of buses they were seen on. Each group then emits
+    its triples once, so the triples need no distinct of their own: the
+    shuffle moves one row per frame, not one per triple. `dedup` is kept for
+    symmetry with the other mappings; the result is always a set.
+    """
+    frames = (
+        frame_log.where(F.col("ide").isNotNull() & F.col("ts").isNotNull() & F.col("data").isNotNull())
+        .groupBy("ide", "ts", "data")
+        .agg(F.collect_set("bus_channel").alias("buses"))
+    )
     ts_lex = rdf.datetime_literal(F.col("ts"))
     subject = F.concat(
         F.lit(dec.FRAME_IRI_PREFIX),
@@ -81,12 +93,12 @@ def triples_frames(frame_log: DataFrame, only=None, dedup: bool = True) -> DataF
     )
     terms = [
         _type(rdf.DBC + "MessageLog"),
-        _iri(rdf.DBC + "observedOn", F.col("bus_channel")),
+        _iris(rdf.DBC + "observedOn", F.col("buses")),
         _lit(rdf.SOSA + "resultTime", ts_lex, rdf.XSD_DATETIME),
         _lit(rdf.SOSA + "hasSimpleResult", F.col("data"), rdf.XSD_STRING),
         _lit(rdf.DBC + "hasHexID", F.col("ide"), rdf.XSD_STRING),
     ]
-    return _as_set(map_to_triples(frame_log, subject, terms, only), dedup)
+    return map_to_triples(frames, subject, terms, only)
 
 
 def triples_nodes(nodes: DataFrame, only=None, dedup: bool = True) -> DataFrame:
@@ -120,7 +132,9 @@ def triples_signals(signals: DataFrame, only=None, dedup: bool = True) -> DataFr
 
 
 def triples_observations(observations: DataFrame, only=None, dedup: bool = True) -> DataFrame:
-    """Decoded readings (rows of `with_observation_ids`)."""
+    """Decoded readings (rows of `with_observation_ids`). A caller that
+    passes readings of distinct frames, where no two readings share an ID,
+    can skip the distinct."""
     terms = [
         _type(rdf.DBC + "SignalLog"),
         (rdf.DBC + "decodedFrom", rdf.term(rdf.DBC + "decodedFrom", F.col("frame_iri"))),
@@ -178,3 +192,11 @@ def knowledge_graph(parts: list[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.distinct()
+
+
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union of parts that are sets with disjoint subjects."""
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

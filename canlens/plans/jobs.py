@@ -78,6 +78,22 @@ class Fleet:
     def observations(self) -> DataFrame:
         return decode.with_observation_ids(self.decoded())
 
+    def graph_observations(self) -> tuple[DataFrame, bool]:
+        """Readings for the graph, decoded from distinct frames.
+
+        Identical frames decode to identical readings with the same IDs, so
+        deduplicating the frames (one row per frame) makes every reading ID
+        unique, as long as no dictionary defines a frame ID twice; the flag
+        says whether the triples still need a distinct of their own. The
+        check reads only the small cached dictionary table.
+        """
+        frames = self.typed().dropDuplicates(["sensor", "bus", "ts", "ide", "data"])
+        obs = decode.with_observation_ids(decode.decode_signals(frames, self.catalog))
+        shared = (
+            self.catalog.blocks.groupBy("dbc", "frame_id").count().where(F.col("count") > 1).limit(1).count() > 0
+        )
+        return obs, shared
+
     @cached_property
     def ontology(self) -> DataFrame:
         return onto.ontology_triples(self.table("axiom_lines"))
@@ -87,27 +103,31 @@ class Fleet:
         return output_dir(self.spark, job, key)
 
     def graph_parts(self, only=None) -> list[DataFrame]:
+        """The mappings as three sets with disjoint subjects: the catalog and
+        ontology (small, deduplicated together), the frames, and the
+        readings. The two large sets come out distinct without a shuffle of
+        their triples."""
         cat = self.catalog
-        parts = [
-            graph.triples_frames(self.frame_log, only, dedup=False),
+        small = [
             graph.triples_nodes(cat.nodes, only, dedup=False),
             graph.triples_messages(cat.messages, only, dedup=False),
             graph.triples_signals(cat.signals, only, dedup=False),
-            graph.triples_observations(self.observations(), only, dedup=False),
             graph.triples_sensors(cat.sensors, only, dedup=False),
             graph.triples_encodings(cat.encodings, only, dedup=False),
             graph.triples_platforms(cat.platforms, only, dedup=False),
         ]
         if only is None or rdf.RDFS_SUBCLASS in set(only):
-            parts.insert(0, graph.triples_subclasses(self.ontology))
-        return parts
+            small.insert(0, graph.triples_subclasses(self.ontology))
+        obs, shared_ids = self.graph_observations()
+        readings = graph.triples_observations(obs, only, dedup=shared_ids)
+        return [graph.knowledge_graph(small), graph.triples_frames(self.frame_log, only), readings]
 
     def knowledge_graph(self) -> DataFrame:
-        return graph.knowledge_graph(self.graph_parts())
+        return graph.union_all(self.graph_parts())
 
     def graph_types(self) -> DataFrame:
         """Only the type triples of the graph, generated without the rest."""
-        return graph.knowledge_graph(self.graph_parts(only=[rdf.RDF_TYPE]))
+        return graph.union_all(self.graph_parts(only=[rdf.RDF_TYPE]))
 
     @cached_property
     def closure(self) -> DataFrame:
@@ -328,7 +348,8 @@ def triples_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def triples_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.triples_observations(Fleet(spark, tables_dir).observations())
+    obs, shared_ids = Fleet(spark, tables_dir).graph_observations()
+    return graph.triples_observations(obs, dedup=shared_ids)
 
 
 def triples_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
