@@ -98,19 +98,35 @@ def _upsert_by_batch(path: str) -> Callable[[DataFrame, int], None]:
 MARKS_SCHEMA = "max_ts timestamp, batch_id long"
 
 
+def _earlier_max(spark: SparkSession, marks_path: str, batch_id: int):
+    """Largest frame time of all batches before `batch_id`.
+
+    Each batch's mark holds the running maximum, so normally only the mark
+    of the previous batch is read; if it is missing (the first batch, or a
+    batch that wrote none), all earlier marks are scanned.
+    """
+    try:
+        row = spark.read.schema("max_ts timestamp").parquet(f"{marks_path}/batch_id={batch_id - 1}").first()
+        if row is not None:
+            return row["max_ts"]
+    except Exception:
+        pass
+    marks = _batch_table(spark, marks_path, MARKS_SCHEMA)
+    return marks.where(F.col("batch_id") < batch_id).agg(F.max("max_ts").alias("m")).first()["m"]
+
+
 def keep_on_time(frames: DataFrame, catalog: Catalog, out_path: str, checkpoint: str, delay: timedelta) -> StreamingQuery:
     """Store the readings of each micro-batch that are not late.
 
     `out_path/kept` holds the kept readings (partitioned by batch ID) and
-    `out_path/marks` one row per batch with its largest frame time.
+    `out_path/marks` one row per batch with the largest frame time so far.
     """
     kept_path, marks_path = f"{out_path}/kept", f"{out_path}/marks"
     delay_us = int(delay.total_seconds() * 1_000_000)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marks = _batch_table(spark, marks_path, MARKS_SCHEMA)
-        earlier = marks.where(F.col("batch_id") < batch_id).agg(F.max("max_ts").alias("m")).first()["m"]
+        earlier = _earlier_max(spark, marks_path, batch_id)
         readings = decode.readings(decode.decode_signals(frames_src.typed_frames(batch), catalog)).select(
             *READING_COLUMNS
         )
@@ -118,7 +134,10 @@ def keep_on_time(frames: DataFrame, catalog: Catalog, out_path: str, checkpoint:
             bound = F.unix_micros(F.lit(earlier)) - F.lit(delay_us)
             readings = readings.where(F.unix_micros("ts") >= bound)
         readings.write.mode("overwrite").parquet(f"{kept_path}/batch_id={batch_id}")
-        batch.agg(F.max("ts").alias("max_ts")).write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
+        running = batch.agg(F.max("ts").alias("max_ts")).select(
+            F.greatest(F.col("max_ts"), F.lit(earlier).cast("timestamp")).alias("max_ts")
+        )
+        running.write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
 
     writer = frames.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer)

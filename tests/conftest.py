@@ -1,17 +1,13 @@
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-from canlens.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from canlens.session import build_session
+
     session = build_session("local[*]", app="canlens-tests", shuffle_partitions=8)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="canlens-test-ckpt-"))
