@@ -69,7 +69,7 @@ def _lit(p: str, lexical: Column, xsd: str) -> tuple[str, Column]:
     return (p, rdf.term(p, lexical, xsd))
 
 
-def triples_frames(frame_log: DataFrame, only=None, dedup: bool = True) -> DataFrame:
+def triples_frames(frame_log: DataFrame, only=None, dedup: bool = True, partitions: int | None = None) -> DataFrame:
     """Logged frames: type, bus, time, payload and hex ID. Rows without an
     ID, time or payload have no IRI and give nothing.
 
@@ -78,10 +78,14 @@ def triples_frames(frame_log: DataFrame, only=None, dedup: bool = True) -> DataF
     its triples once, so the triples need no distinct of their own: the
     shuffle moves one row per frame, not one per triple. `dedup` is kept for
     symmetry with the other mappings; the result is always a set.
+    `partitions` fixes the shuffle's width, since each frame becomes five
+    triples after it.
     """
+    frames = frame_log.where(F.col("ide").isNotNull() & F.col("ts").isNotNull() & F.col("data").isNotNull())
+    if partitions:
+        frames = frames.repartition(partitions, "ide", "ts", "data")
     frames = (
-        frame_log.where(F.col("ide").isNotNull() & F.col("ts").isNotNull() & F.col("data").isNotNull())
-        .groupBy("ide", "ts", "data")
+        frames.groupBy("ide", "ts", "data")
         .agg(F.collect_set("bus_channel").alias("buses"))
     )
     ts_lex = rdf.datetime_literal(F.col("ts"))

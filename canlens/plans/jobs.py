@@ -59,6 +59,15 @@ class Fleet:
             frames = frames.repartition(cores)
         return frames
 
+    @cached_property
+    def fanout_partitions(self) -> int:
+        """Partitions for a shuffle whose output is then multiplied many
+        times (frames to triples). Fixed from the input's splits and the
+        cores, because adaptive execution would size it from the shuffle's
+        small input and leave one task to generate everything."""
+        splits = self.table("frame_log").rdd.getNumPartitions()
+        return 4 * max(splits, self.spark.sparkContext.defaultParallelism)
+
     def typed(self, where=None) -> DataFrame:
         """Typed frames; `where` filters raw columns before typing, so it
         reaches the Parquet scan."""
@@ -87,7 +96,8 @@ class Fleet:
         says whether the triples still need a distinct of their own. The
         check reads only the small cached dictionary table.
         """
-        frames = self.typed().dropDuplicates(["sensor", "bus", "ts", "ide", "data"])
+        keys = ["sensor", "bus", "ts", "ide", "data"]
+        frames = self.typed().repartition(self.fanout_partitions, *keys).dropDuplicates(keys)
         obs = decode.with_observation_ids(decode.decode_signals(frames, self.catalog))
         shared = (
             self.catalog.blocks.groupBy("dbc", "frame_id").count().where(F.col("count") > 1).limit(1).count() > 0
@@ -120,7 +130,8 @@ class Fleet:
             small.insert(0, graph.triples_subclasses(self.ontology))
         obs, shared_ids = self.graph_observations()
         readings = graph.triples_observations(obs, only, dedup=shared_ids)
-        return [graph.knowledge_graph(small), graph.triples_frames(self.frame_log, only), readings]
+        frames = graph.triples_frames(self.frame_log, only, partitions=self.fanout_partitions)
+        return [graph.knowledge_graph(small), frames, readings]
 
     def knowledge_graph(self) -> DataFrame:
         return graph.union_all(self.graph_parts())
@@ -332,7 +343,8 @@ def knowledge_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def triples_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.triples_frames(Fleet(spark, tables_dir).frame_log)
+    fleet = Fleet(spark, tables_dir)
+    return graph.triples_frames(fleet.frame_log, partitions=fleet.fanout_partitions)
 
 
 def triples_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:

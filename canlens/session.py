@@ -12,11 +12,14 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "canlens.output.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "canlens", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]", app: str = "canlens", shuffle_partitions: int = 8, driver_memory: str = "4g"
+) -> SparkSession:
     """A session with the settings the library expects (UTC, AQE, no UI)."""
     spark = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
