@@ -204,3 +204,24 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def match_triples(triples: DataFrame, s: str | None = None, p: str | None = None, o: str | None = None, **names: str) -> DataFrame:
+    """One triple pattern: filter on the fixed positions and return the free
+    ones under the given names (`s_name="signal"` names the subject column
+    `signal`). A class test is `p=RDF_TYPE, o=<class>`."""
+    out = triples
+    fixed = {"s": s, "p": p, "o": o}
+    for col, value in fixed.items():
+        if value is not None:
+            out = out.where(F.col(col) == value)
+    free = [c for c, v in fixed.items() if v is None]
+    return out.select(*[F.col(c).alias(names.get(f"{c}_name", c)) for c in free]).distinct()
+
+
+def properties_of(triples: DataFrame, subjects: DataFrame) -> DataFrame:
+    """Every (s, property, value) of the given subjects (a DataFrame with a
+    column `s`), as a semi-join so the subjects are not duplicated."""
+    return triples.join(subjects.select("s").distinct(), "s", "left_semi").select(
+        "s", F.col("p").alias("property"), F.col("o").alias("value"), F.col("o_type").alias("value_type")
+    )

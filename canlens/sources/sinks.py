@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 
@@ -61,6 +62,53 @@ def write_sheet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).option("sep", ";").csv(path)
 
 
+def flat_table(df: DataFrame, delimiter: str = ", ") -> DataFrame:
+    """Each array column written as one delimited cell, for text sheets."""
+    return df.select(
+        *[
+            F.array_join(F.col(f.name), delimiter).alias(f.name) if f.dataType.typeName() == "array" else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
+
+
+def write_catalog_csv(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Write each catalog table flattened, `;`-separated with a header,
+    overwriting. Times are written with microseconds."""
+    paths = {}
+    for name, df in tables.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        (
+            flat_table(df)
+            .write.mode("overwrite")
+            .option("header", True)
+            .option("sep", ";")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+            .csv(path)
+        )
+        paths[name] = path
+    return paths
+
+
+def scan_catalog_csv(spark: SparkSession, path: str, schema, delimiter: str = ", ") -> DataFrame:
+    """Read a `;`-separated table with a header back into `schema`: every
+    column is read as text (so IDs keep their leading zeros), then cast, and
+    list columns are split again."""
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = spark.read.option("header", True).option("sep", ";").schema(text).csv(path)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, T.ArrayType):
+            c = F.when(c.isNull() | (c == ""), F.array().cast(f.dataType)).otherwise(F.split(c, delimiter))
+        elif isinstance(f.dataType, T.TimestampType):
+            c = F.to_timestamp(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        elif not isinstance(f.dataType, T.StringType):
+            c = c.cast(f.dataType)
+        cols.append(c.alias(f.name))
+    return raw.select(*cols)
+
+
 def append_catalog_table(df: DataFrame, path: str) -> None:
     """Append rows after a table's existing rows, without deduplicating.
 
