@@ -14,13 +14,15 @@ log = logging.getLogger(__name__)
 BROADCAST_ROW_LIMIT = 200_000
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast `df` when it holds at most `limit` rows, else leave it to a
-    shuffle join (AQE then handles skewed keys).
+def bounded_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Broadcast `df` when it holds at most `limit` rows (default
+    BROADCAST_ROW_LIMIT), else leave it to a shuffle join, where adaptive
+    execution splits skewed keys.
 
     The table is cached before it is counted, so the count and the later
     join read it once.
     """
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     cached = df.cache()
     n = cached.count()
     if n <= limit:

@@ -28,3 +28,24 @@ def test_time_filter_is_pushed_to_the_scan(spark, data_root):
     assert "GreaterThanOrEqual(ts," in pushed
     # Only the columns the mean needs are read.
     assert "source_path" not in scan.split("ReadSchema:", 1)[1]
+
+
+def test_decode_without_broadcast_gives_the_same_rows(spark, data_root, monkeypatch):
+    from collections import Counter
+
+    from canlens.operators import joins
+
+    d = f"{data_root}/odd"
+    want = Counter(tuple(r) for r in jobs.Fleet(spark, d).decoded().collect())
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    df = jobs.Fleet(spark, d).decoded()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(df)
+        got = Counter(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert got == want
