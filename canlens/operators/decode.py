@@ -144,10 +144,9 @@ def frame_iri(ide: Column, ts: Column, data: Column) -> Column:
     )
 
 
-def observation_id(signal: Column, sensor: Column, bus: Column, ide: Column, ts: Column, data: Column) -> Column:
-    """Stable reading ID: signal, UTC second, and the first 16 hex digits of
-    the MD5 of the frame's sensor, bus, ID, epoch microseconds and payload.
-    Identical repeated frames share IDs."""
+def observation_suffix(sensor: Column, bus: Column, ide: Column, ts: Column, data: Column) -> Column:
+    """The part of a reading ID that depends only on its frame:
+    `_<yyyyMMddHHmmss>_<16 hex digits>`."""
     digest = F.md5(
         F.concat_ws(
             "/",
@@ -158,7 +157,33 @@ def observation_id(signal: Column, sensor: Column, bus: Column, ide: Column, ts:
             F.coalesce(data, F.lit("")),
         )
     )
-    return F.concat(signal, F.lit("_"), F.date_format(ts, "yyyyMMddHHmmss"), F.lit("_"), F.substring(digest, 1, 16))
+    return F.concat(F.lit("_"), F.date_format(ts, "yyyyMMddHHmmss"), F.lit("_"), F.substring(digest, 1, 16))
+
+
+def observation_id(signal: Column, sensor: Column, bus: Column, ide: Column, ts: Column, data: Column) -> Column:
+    """Stable reading ID: signal, UTC second, and the first 16 hex digits of
+    the MD5 of the frame's sensor, bus, ID, epoch microseconds and payload.
+    Identical repeated frames share IDs."""
+    return F.concat(signal, observation_suffix(sensor, bus, ide, ts, data))
+
+
+def with_frame_ids(typed: DataFrame) -> DataFrame:
+    """Adds the frame-level parts of reading IDs and the frame IRI, so they
+    are computed once per frame rather than once per signal."""
+    return typed.withColumns(
+        {
+            "obs_suffix": observation_suffix(F.col("sensor"), F.col("bus"), F.col("ide"), F.col("ts"), F.col("data")),
+            "frame_iri": frame_iri(F.col("ide"), F.col("ts"), F.col("data")),
+        }
+    )
+
+
+def decode_with_ids(typed: DataFrame, catalog: Catalog, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded readings with their IDs and frame IRIs (see
+    `with_observation_ids`), the frame-level parts computed before the
+    fan-out to signals."""
+    decoded = decode_signals(with_frame_ids(typed), catalog, extra=("obs_suffix", "frame_iri", *extra))
+    return decoded.withColumn("observation_id", F.concat(F.col("signal"), F.col("obs_suffix")))
 
 
 def with_observation_ids(decoded: DataFrame) -> DataFrame:

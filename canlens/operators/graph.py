@@ -138,16 +138,24 @@ def triples_signals(signals: DataFrame, only=None, dedup: bool = True) -> DataFr
 def triples_observations(observations: DataFrame, only=None, dedup: bool = True) -> DataFrame:
     """Decoded readings (rows of `with_observation_ids`). A caller that
     passes readings of distinct frames, where no two readings share an ID,
-    can skip the distinct."""
+    can skip the distinct. Precomputed `obs_iri`, `signal_iri`, `sensor_iri`
+    and `ts_lex` columns are used when present."""
+    cols = set(observations.columns)
+
+    def given(name: str, expr: Column) -> Column:
+        return F.col(name) if name in cols else expr
+
+    ts_lex = given("ts_lex", rdf.datetime_literal(F.col("ts")))
     terms = [
         _type(rdf.DBC + "SignalLog"),
         (rdf.DBC + "decodedFrom", rdf.term(rdf.DBC + "decodedFrom", F.col("frame_iri"))),
         _lit(rdf.SOSA + "hasSimpleResult", rdf.double_literal(F.col("value")), rdf.XSD_DOUBLE),
-        _iri(rdf.SOSA + "madeBySensor", F.col("sensor")),
-        _iri(rdf.SOSA + "observedProperty", F.col("signal")),
-        _lit(rdf.SOSA + "resultTime", rdf.datetime_literal(F.col("ts")), rdf.XSD_DATETIME),
+        (rdf.SOSA + "madeBySensor", rdf.term(rdf.SOSA + "madeBySensor", given("sensor_iri", rdf.individual(F.col("sensor"))))),
+        (rdf.SOSA + "observedProperty", rdf.term(rdf.SOSA + "observedProperty", given("signal_iri", rdf.individual(F.col("signal"))))),
+        _lit(rdf.SOSA + "resultTime", ts_lex, rdf.XSD_DATETIME),
     ]
-    return _as_set(map_to_triples(observations, rdf.individual(F.col("observation_id")), terms, only), dedup)
+    subject = given("obs_iri", rdf.individual(F.col("observation_id")))
+    return _as_set(map_to_triples(observations, subject, terms, only), dedup)
 
 
 def triples_sensors(sensors: DataFrame, only=None, dedup: bool = True) -> DataFrame:

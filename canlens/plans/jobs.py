@@ -85,7 +85,7 @@ class Fleet:
         return decode.match_frames(self.typed(), self.catalog)
 
     def observations(self) -> DataFrame:
-        return decode.with_observation_ids(self.decoded())
+        return decode.decode_with_ids(self.typed(), self.catalog)
 
     def graph_observations(self) -> tuple[DataFrame, bool]:
         """Readings for the graph, decoded from distinct frames.
@@ -97,8 +97,17 @@ class Fleet:
         check reads only the small cached dictionary table.
         """
         keys = ["sensor", "bus", "ts", "ide", "data"]
-        frames = self.typed().repartition(self.fanout_partitions, *keys).dropDuplicates(keys)
-        obs = decode.with_observation_ids(decode.decode_signals(frames, self.catalog))
+        frames = (
+            self.typed()
+            .repartition(self.fanout_partitions, *keys)
+            .dropDuplicates(keys)
+            .withColumns({"sensor_iri": rdf.individual(F.col("sensor")), "ts_lex": rdf.datetime_literal(F.col("ts"))})
+        )
+        decoded = decode.decode_with_ids(frames, self.catalog, extra=("sensor_iri", "ts_lex"))
+        # The suffix of a reading ID has only unreserved characters, so the
+        # reading's IRI is the signal's IRI followed by it.
+        signal_iri = rdf.individual(F.col("signal"))
+        obs = decoded.withColumns({"signal_iri": signal_iri, "obs_iri": F.concat(signal_iri, F.col("obs_suffix"))})
         shared = (
             self.catalog.blocks.groupBy("dbc", "frame_id").count().where(F.col("count") > 1).limit(1).count() > 0
         )
