@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from canlens.functions import frames as fx
 from canlens.operators.catalog import Catalog
+from canlens.operators import joins
 from canlens.operators.joins import bounded_broadcast
 
 DECODED_COLUMNS = ["sensor", "bus", "ts", "ide", "data", "dbc", "message", "signal", "value"]
@@ -76,7 +77,9 @@ def match_frames(typed: DataFrame, catalog: Catalog, match_bus: bool = True, sig
         keys = ["dbc", "frame_id"]
     else:
         keys = ["frame_id"]
-    return frames.join(bounded_broadcast(layouts), keys)
+    # Layout rows are wide; lowering the general limit lowers this one too.
+    layout_limit = min(joins.LAYOUT_ROW_LIMIT, joins.BROADCAST_ROW_LIMIT)
+    return frames.join(bounded_broadcast(layouts, limit=layout_limit), keys)
 
 
 def decode_matched(matched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

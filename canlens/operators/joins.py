@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Rows a catalog-side table may have and still be shipped to every task.
-# A catalog row is well under 1 KB, so this keeps a broadcast below ~200 MB.
+# Rows a narrow catalog-side table (a few short strings per row, such as
+# bus -> dictionary) may have and still be shipped to every task: about
+# 100 bytes a row keeps it near 20 MB.
 BROADCAST_ROW_LIMIT = 200_000
+# Message layouts carry an array of their signals, about 1-2 KB a row, so
+# their limit is lower (about 100 MB).
+LAYOUT_ROW_LIMIT = 50_000
 
 
 def bounded_broadcast(df: DataFrame, limit: int | None = None) -> DataFrame:

@@ -62,11 +62,15 @@ class Fleet:
     @cached_property
     def fanout_partitions(self) -> int:
         """Partitions for a shuffle whose output is then multiplied many
-        times (frames to triples). Fixed from the input's splits and the
-        cores, because adaptive execution would size it from the shuffle's
-        small input and leave one task to generate everything."""
+        times (frames to triples). Fixed, because adaptive execution would
+        size it from the shuffle's small input and leave one task to
+        generate everything: at least four per core and one per input
+        split (so a large log keeps its parallelism), and never fewer than
+        the session's shuffle partitions."""
         splits = self.table("frame_log").rdd.getNumPartitions()
-        return 4 * max(splits, self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
+        configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(4 * cores, splits, configured)
 
     def typed(self, where=None) -> DataFrame:
         """Typed frames; `where` filters raw columns before typing, so it

@@ -66,7 +66,9 @@ def typed_frames(frame_log: DataFrame) -> DataFrame:
 
 def with_file_ids(typed: DataFrame, log_files: DataFrame) -> DataFrame:
     """Attach the upload identifier of each frame's file, by exact path."""
-    manifest = bounded_broadcast(log_files.select("source_path", "file_id"), limit=2_000_000)
+    # A manifest row is a path and an ID (about 100 bytes): up to a million
+    # files are broadcast, a larger manifest is shuffle-joined.
+    manifest = bounded_broadcast(log_files.select("source_path", "file_id"), limit=1_000_000)
     return typed.join(manifest, "source_path", "left")
 
 
