@@ -18,7 +18,7 @@ WORD_DIGITS = 16
 def sensor_from_path(path: Column) -> Column:
     """Logger name of a log file: the last path segment (either slash) with
     every `.csv` removed."""
-    last = F.substring_index(F.regexp_replace(path, r"\\", "/"), "/", -1)
+    last = F.substring_index(F.translate(path, "\\", "/"), "/", -1)
     return F.replace(last, F.lit(".csv"), F.lit(""))
 
 

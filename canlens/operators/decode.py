@@ -41,8 +41,12 @@ def message_layouts(blocks: DataFrame) -> DataFrame:
             fx.bytes_needed(lsb, s["bit_length"], le).alias("need"),
         )
 
-    return blocks.select(
-        "dbc", "message", "frame_id", "data_length", F.transform("signal_defs", field).alias("fields")
+    fields = F.transform("signal_defs", field)
+    return blocks.select("dbc", "message", "frame_id", "data_length", fields.alias("fields")).withColumns(
+        {
+            "any_le": F.exists("fields", lambda f: f["le"]),
+            "any_be": F.exists("fields", lambda f: ~f["le"]),
+        }
     )
 
 
@@ -85,13 +89,16 @@ def match_frames(typed: DataFrame, catalog: Catalog, match_bus: bool = True, sig
 def decode_matched(matched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Fan a matched frame out to its signals and compute each value.
 
+    The payload is read as a word once per frame, in only the byte orders
+    its message's signals use.
+
     A value is NULL when the payload is missing or malformed, or the field
     does not lie within the first min(n_bytes, 8) bytes.
     """
     with_words = matched.withColumns(
         {
-            "word_le": fx.payload_word(F.col("data_norm"), little_endian=True),
-            "word_be": fx.payload_word(F.col("data_norm"), little_endian=False),
+            "word_le": F.when(F.col("any_le"), fx.payload_word(F.col("data_norm"), little_endian=True)),
+            "word_be": F.when(F.col("any_be"), fx.payload_word(F.col("data_norm"), little_endian=False)),
             "m": F.least(F.col("n_bytes"), F.lit(8)),
         }
     )
