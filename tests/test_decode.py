@@ -125,3 +125,74 @@ def test_frame_typing(spark):
     assert rows[0]["frame_id"] == 291 and rows[0]["n_bytes"] == 0 and rows[0]["reason"] is None
     assert rows[0]["ide_norm"] == "00000123"
     assert rows[1]["sensor"] == "c d" and rows[1]["reason"] == "null_ts" and rows[1]["frame_id"] is None
+
+
+def test_random_payloads_and_layouts(spark):
+    """Random payloads (0 to 8 bytes) and layouts against Python integers,
+    including fields that do not fit in the payload (NULL)."""
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    from canlens.operators.decode import decode_matched, message_layouts
+
+    layout = st.tuples(
+        st.binary(min_size=0, max_size=8),
+        st.integers(0, 63),
+        st.integers(1, 64),
+        st.booleans(),
+        st.booleans(),
+    )
+    cases = []
+
+    @settings(max_examples=300, suppress_health_check=list(HealthCheck), deadline=None)
+    @given(layout)
+    def collect(case):
+        cases.append(case)
+
+    collect()
+    rows, want = [], []
+    for i, (payload, start, length, le, signed) in enumerate(cases):
+        m = min(len(payload), 8)
+        word = payload[:8].ljust(8, b"\0")
+        if le:
+            lsb = start
+            fits = lsb + length <= 8 * m
+            w = int.from_bytes(word, "little")
+        else:
+            lsb = 8 * (7 - start // 8) + start % 8 - length + 1
+            fits = lsb >= 0 and 64 - lsb <= 8 * m
+            w = int.from_bytes(word, "big")
+        value = None
+        if fits:
+            raw = (w >> lsb) & ((1 << length) - 1)
+            if signed and raw >> (length - 1):
+                raw -= 1 << length
+            value = float(raw) * 0.5 + 1.0
+        want.append(value)
+        order = "LittleEndian" if le else "BigEndian"
+        rows.append((i, payload.hex().upper(), len(payload), start, length, order, signed))
+    frames = spark.createDataFrame(
+        rows, "i int, data_norm string, n_bytes int, bit_start int, bit_length int, byte_order string, signed boolean"
+    )
+    blocks = frames.select(
+        F.col("i").alias("frame_id"),
+        F.lit("d").alias("dbc"),
+        F.lit("m").alias("message"),
+        F.lit(8).alias("data_length"),
+        F.array(
+            F.struct(
+                F.lit("s").alias("signal"), "bit_start", "bit_length", "byte_order", "signed",
+                F.lit(0.5).alias("multiplier"), F.lit(1.0).alias("value_offset"),
+                F.lit(None).cast("double").alias("min_value"), F.lit(None).cast("double").alias("max_value"),
+            )
+        ).alias("signal_defs"),
+    )
+    matched = frames.select(
+        F.col("i").alias("frame_id"), "data_norm", "n_bytes",
+        F.lit("x").alias("sensor"), F.lit("b").alias("bus"), F.lit(None).cast("timestamp").alias("ts"),
+        F.lit("1").alias("ide"), F.col("data_norm").alias("data"),
+    ).join(message_layouts(blocks), "frame_id")
+    got = {r["frame_id"]: r["value"] for r in decode_matched(matched, extra=("frame_id",)).collect()}
+    assert len(got) == len(cases)
+    for i, value in enumerate(want):
+        assert got[i] == value, (cases[i], got[i], value)
