@@ -23,6 +23,19 @@ TRIPLE_LINE = (
 )
 
 
+# An escape is real when preceded by an even number of backslashes.
+_UNESCAPED = r"(?<!\\)((?:\\\\)*)"
+
+
+def _json_ready(lexical):
+    r"""Rewrite the N-Triples escapes JSON lacks: `\'` becomes `'` and a
+    `\U0000XXXX` code point of the basic plane becomes `\uXXXX`. (Code
+    points above the basic plane would need surrogate pairs; such a literal
+    keeps its escaped text.)"""
+    quote = F.regexp_replace(lexical, _UNESCAPED + r"\\'", "$1'")
+    return F.regexp_replace(quote, _UNESCAPED + r"\\U0000([0-9A-Fa-f]{4})", "$1\\\\u$2")
+
+
 def _node(term):
     return F.when(term.startswith("<"), F.regexp_extract(term, r"^<(.*)>$", 1)).otherwise(term)
 
@@ -48,7 +61,8 @@ def ontology_triples(axiom_lines: DataFrame) -> DataFrame:
         .where(F.col("p_raw") != "")
     )
     is_literal = F.col("o_raw").startswith('"')
-    unescaped = F.from_json(F.concat(F.lit('["'), F.col("lexical"), F.lit('"]')), "array<string>").getItem(0)
+    as_json = F.concat(F.lit('["'), _json_ready(F.col("lexical")), F.lit('"]'))
+    unescaped = F.coalesce(F.from_json(as_json, "array<string>").getItem(0), F.col("lexical"))
     o_type = (
         F.when(~is_literal, F.lit(None).cast("string"))
         .when(F.col("lang") != "", F.concat(F.lit("@"), F.col("lang")))

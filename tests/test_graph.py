@@ -28,6 +28,7 @@ AXIOMS = [
     f"<{DBC}A> <{rdf.OWL_DISJOINT}> <{DBC}D> .",
     f"<{DBC}p> <{rdf.RDFS_RANGE}> <{DBC}D> .",
     f"<{DBC}q> <{rdf.RDFS_RANGE}> <{rdf.XSD_INTEGER}> .",
+    f'<{DBC}B> <{rdf.RDFS}comment> "it\\\'s \\U000000E9, \\\\U1 and a\\tb" .',
 ]
 
 
@@ -38,7 +39,8 @@ def _ontology(spark):
 
 def test_ontology_lines(spark):
     rows = {(r["s"], r["p"], r["o"], r["o_type"]) for r in _ontology(spark).collect()}
-    assert len(rows) == 9
+    assert len(rows) == 10
+    assert (f"{DBC}B", f"{rdf.RDFS}comment", "it's é, \\U1 and a\tb", rdf.XSD_STRING) in rows
     assert (f"{DBC}A", f"{rdf.RDFS}label", 'say "hi"é', "@en") in rows
     assert (DBC, f"{rdf.OWL}versionInfo", "1.4", rdf.XSD_STRING) in rows
     assert (f"{DBC}p", rdf.RDFS_DOMAIN, "_:u1", None) in rows
