@@ -47,13 +47,18 @@ class Fleet:
     def catalog(self) -> Catalog:
         return Catalog(self.table("dbc_files"), self.table("deployments"), self.table("unit_maps"))
 
+    @cached_property
+    def raw_frame_log(self) -> DataFrame:
+        """The frame log as stored (its files are listed once)."""
+        return self.table("frame_log")
+
     @cached_property
     def frame_log(self) -> DataFrame:
         """The frame log, spread over the cluster's cores when the files give
         fewer input splits than that (a large log has many splits already,
         so no shuffle is added there). Filters and column pruning still
         reach the Parquet scan below the spread."""
-        frames = self.table("frame_log")
+        frames = self.raw_frame_log
         cores = self.spark.sparkContext.defaultParallelism
         if frames.rdd.getNumPartitions() < cores:
             frames = frames.repartition(cores)
@@ -67,7 +72,7 @@ class Fleet:
         generate everything: at least four per core and one per input
         split (so a large log keeps its parallelism), and never fewer than
         the session's shuffle partitions."""
-        splits = self.table("frame_log").rdd.getNumPartitions()
+        splits = self.raw_frame_log.rdd.getNumPartitions()
         cores = self.spark.sparkContext.defaultParallelism
         configured = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return max(4 * cores, splits, configured)
