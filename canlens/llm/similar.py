@@ -3,14 +3,15 @@
 The join is exact for its threshold (n-grams and whole sets are told apart by
 64-bit hashes):
 
-1. A document's set is split into parts by hash. Two similar sets differ in
-   fewer n-grams than there are parts, so at least one part is equal in both;
-   only documents with an equal part can be linked. Equal sets are one set
-   from here on.
-2. Sets that share parts are partitioned into groups around the set that
-   shares most, and each group's union of n-grams is built, in blocks.
-3. A set is compared with a group's members only if enough of its n-grams lie
-   in the union for any member to be similar.
+1. A document's set is split into parts by hash. Each n-gram in which two sets
+   differ spoils one part at most, so similar sets have a known number of
+   parts in common. Equal sets are one set from here on.
+2. Sets that share enough parts are partitioned into groups around the set
+   that shares most. A set has to look into a group only if the group's members
+   together have enough of its parts.
+3. Each group's union of n-grams is built, in blocks. A set is compared with a
+   block's members only if enough of its n-grams lie in the union for any
+   member to be similar.
 4. Links merge into components. A block reports no more links than connect
    its sets, never all pairs.
 """
@@ -48,28 +49,31 @@ class Parts:
 
     def splits(self, n: int) -> list[tuple[int, int, int]]:
         """For each range that a set of size n takes part in: the range's
-        start, the number of parts, and how many of them may be empty."""
+        start, the number of parts, and how many of them can differ."""
         largest = n * 100 // self.percent
         while not self.ranges or self.ranges[-1][1] <= largest:
             low = self.ranges[-1][1] if self.ranges else 1
             high = max(low + 1, low * 13 // 10)
             differ = 2 * (high - 1) * (100 - self.percent) // (100 + self.percent)
-            spare = 1 + differ // 12
-            self.ranges.append((low, high, differ + 1 + spare, spare))
-        return [(low, parts, spare) for low, high, parts, spare in self.ranges if low <= largest and high > n and parts > 2]
-
-    def signatures(self, grams: np.ndarray) -> np.ndarray:
-        """Hashes of the parts of a set (ascending, distinct)."""
-        out, mixed = [], mix(grams)
-        for low, parts, spare in self.splits(len(grams)):
+            self.ranges.append((low, high, differ * 5 // 4 + 2, differ))
+        return [(low, parts, differ) for low, high, parts, differ in self.ranges if low <= largest and high > n and differ]
+
+    def signatures(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the parts of a set (ascending, distinct), and for each how
+        many of its range a similar set must share."""
+        out, needs, mixed = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], mix(grams)
+        for low, parts, differ in self.splits(len(grams)):
             part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             starts = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
             base = np.uint64(low) << np.uint64(32)
-            out.append(mix(np.add.reduceat(mixed, starts) + mix(base + part[starts])))
-            if parts - len(starts) > spare:
+            own = mix(np.add.reduceat(mixed, starts) + mix(base + part[starts]))
+            need = len(starts) - differ
+            if need < 1:  # All shared parts may be empty ones.
                 empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[starts])
-                out.append(mix(base + empty))
-        return np.concatenate(out) if out else np.empty(0, np.uint64)
+                own, need = np.concatenate([own, mix(base + empty)]), parts - differ
+            out.append(own)
+            needs.append(np.full(len(own), need, np.int32))
+        return np.concatenate(out), np.concatenate(needs)
 
 
 def gram_sets(chunk: pa.RecordBatch, width: int) -> list[np.ndarray]:
@@ -90,53 +94,64 @@ def set_id(grams: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(grams), keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
-def _fingerprints(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (null if empty) and the set's signatures; a
-    set that a task has met before goes without them."""
+def _set_ids(docs: DataFrame, width: int) -> DataFrame:
+    """doc_id, n_shingles and set_id (null if empty)."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, met = Parts(percent), set()
         for batch in batches:
             for chunk in chunks(batch, "text"):
                 sets = gram_sets(chunk, width)
-                ids = [set_id(s) if len(s) else None for s in sets]
-                own = []
-                for key, grams in zip(ids, sets):
-                    own.append(np.empty(0, np.uint64) if key is None or key in met else parts.signatures(grams))
-                    met.add(key)
-                offsets = np.cumsum([0, *map(len, own)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        chunk.column("doc_id"),
-                        pa.array([len(s) for s in sets], pa.int64()),
-                        pa.array(ids, pa.int64()),
-                        pa.ListArray.from_arrays(
-                            pa.array(offsets, pa.int32()), pa.array(np.concatenate([*own, []]).astype(np.uint64).view(np.int64))
-                        ),
-                    ],
-                    ["doc_id", "n_shingles", "set_id", "signatures"],
-                )
+                sizes = pa.array([len(s) for s in sets], pa.int64())
+                ids = pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())
+                yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), sizes, ids], ["doc_id", "n_shingles", "set_id"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        read, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, signatures array<long>"
-    )
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, n_shingles long, set_id long")
 
 
-def _candidates(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """signature, set_id and need for each part of each set. A task gives equal
+    sets once, so that thousands of copies bring no more rows than tasks."""
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, met = Parts(percent), set()
+        for batch in batches:
+            for chunk in chunks(batch, "text"):
+                new = {set_id(s): s for s in gram_sets(chunk, width) if len(s)}
+                new = {key: parts.signatures(s) for key, s in new.items() if key not in met}
+                met.update(new)
+                if new:
+                    keys = np.repeat(np.array([*new], np.int64), [len(own) for own, _ in new.values()])
+                    own, needs = (np.concatenate(x) for x in zip(*new.values()))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(own.view(np.int64)), pa.array(keys), pa.array(needs)], ["signature", "set_id", "need"]
+                    )
+
+    return docs.select("text").mapInArrow(read, "signature long, set_id long, need int")
+
+
+def _candidates(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Which group each set with a possible partner is in (set_id, group), and
     which groups it must be compared with (set_id, group), its own included
     and of any two groups one way only."""
-    rows = sets.select("set_id", F.explode("signatures").alias("signature"))
-    count = F.count("*").over(Window.partitionBy("signature"))
-    shared = stored(rows.withColumn("n", count).where("n > 1").distinct(), "shared-parts")
-    weights = shared.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    same = Window.partitionBy("signature")
+    shared = parts.withColumn("first", F.min("set_id").over(same)).withColumn("last", F.max("set_id").over(same))
+    shared = stored(shared.where("first <> last").select("signature", "set_id", "need").distinct(), "shared-parts")
+    able = shared.groupBy("set_id", "need").agg(F.count("*").alias("n")).where("n >= need").select("set_id", "need")
+    shared = stored(shared.join(able, ["set_id", "need"], "left_semi"), "shared-parts")
+
+    sizes = shared.groupBy("signature").agg(F.count("*").alias("n"))
+    weights = shared.join(sizes, "signature").groupBy("set_id").agg(F.sum("n").alias("weight"))
     centres = shared.join(weights, "set_id").groupBy("signature").agg(F.max(F.struct("weight", "set_id")).alias("centre"))
     groups = shared.join(centres, "signature").groupBy("set_id").agg(F.max("centre")["set_id"].alias("group"))
     groups = stored(groups, "groups")
-    grouped = shared.select("signature", "set_id").join(groups, "set_id")
-    there = grouped.select("signature", F.col("group").alias("other")).distinct()
-    queries = grouped.join(there, "signature").where("other <= group").select("set_id", F.col("other").alias("group"))
-    return groups, stored(queries.distinct(), "queries")
+
+    grouped = shared.join(groups, "set_id")
+    there = grouped.groupBy("signature", F.col("group").alias("other")).agg(F.count("*").alias("n"))
+    # In its own group, a set's part counts if another member has it too.
+    found = grouped.join(there, "signature").where("other < group or other = group and n > 1")
+    found = found.groupBy("set_id", "need", "other").agg(F.count("*").alias("n")).where("n >= need")
+    return groups, stored(found.select("set_id", F.col("other").alias("group")).distinct(), "queries")
 
 
 def _grams_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -245,9 +260,12 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     set; a null doc_id takes part but names no component unless all its
     members are null. Other columns of docs are left out.
     """
-    sets = stored(_fingerprints(docs, width, percent), "sets")
-    groups, queries = _candidates(sets)
-    grams = stored(_grams_of(docs, sets, groups, width), "grams")
+    sets = stored(_set_ids(docs, width), "sets")
+    groups, queries = _candidates(_parts(docs, width, percent))
+    # Groups that no set looks into are done with.
+    groups = groups.join(queries.select("group").distinct(), "group", "left_semi")
+    wanted = groups.select("set_id").union(queries.select("set_id"))
+    grams = stored(_grams_of(docs, sets, wanted, width), "grams")
     roots = connected_components(_links(groups, queries, grams, percent))
     known = sets.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left")
     known = known.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component"))
