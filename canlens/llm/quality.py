@@ -65,7 +65,7 @@ class Texts:
         breaks = np.flatnonzero(data == 10)
         starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
         starts = starts[starts < len(data)]
-        ends = np.append(starts[1:], len(data))
+        ends = np.append(starts[1:], len(data))[: len(starts)]
         ends = ends - (data[ends - 1] == 10)
         at = np.searchsorted(self.words.starts, [starts, ends])
         starts, ends = starts[at[1] > at[0]], ends[at[1] > at[0]]
