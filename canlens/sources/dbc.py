@@ -23,14 +23,17 @@ SIGNAL_LINE = (
     r"\(([^,)]*),([^)]*)\) *\[([^|\]]*)\|([^\]]*)\] *\"([^\"]*)\" *(.*)$"
 )
 # `BO_TX_BU_ <id> : a,b;`
-EXTRA_SENDERS = r"BO_TX_BU_ +(\d+) *: *([^;]*);"
+EXTRA_SENDERS = r"(?m)^BO_TX_BU_ +(\d+) *: *([^;]*);"
+# `CM_ ... "<text>";`, whose text may span lines and quote definitions.
+COMMENT = r'(?m)^CM_ [^";]*+"(?:[^"\\]++|\\[\s\S])*+"\s*;'
 # The contiguous `SG_` lines that follow a block's first line.
 SIGNAL_SECTION = r"^[^\n]*\n((?:[ \t]*SG_ [^\n]*(?:\n|$))*)"
 
 
 def normalize_body(body: Column) -> Column:
-    """Drop a leading byte-order mark and turn CRLF into LF."""
-    return F.regexp_replace(F.regexp_replace(body, "^﻿", ""), "\r\n", "\n")
+    """Drop a leading byte-order mark and comments, and turn CRLF into LF."""
+    text = F.regexp_replace(F.regexp_replace(body, "^﻿", ""), "\r\n", "\n")
+    return F.regexp_replace(text, COMMENT, "")
 
 
 def node_list(names: Column) -> Column:

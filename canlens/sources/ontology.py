@@ -28,12 +28,18 @@ _UNESCAPED = r"(?<!\\)((?:\\\\)*)"
 
 
 def _json_ready(lexical):
-    r"""Rewrite the N-Triples escapes JSON lacks: `\'` becomes `'` and a
-    `\U0000XXXX` code point of the basic plane becomes `\uXXXX`. (Code
-    points above the basic plane would need surrogate pairs; such a literal
-    keeps its escaped text.)"""
+    r"""Rewrite the N-Triples escapes JSON lacks: `\'` becomes `'`, a
+    `\U0000XXXX` code point of the basic plane becomes `\uXXXX`, and one
+    above it the character itself."""
     quote = F.regexp_replace(lexical, _UNESCAPED + r"\\'", "$1'")
-    return F.regexp_replace(quote, _UNESCAPED + r"\\U0000([0-9A-Fa-f]{4})", "$1\\\\u$2")
+    basic = F.regexp_replace(quote, _UNESCAPED + r"\\U0000([0-9A-Fa-f]{4})", "$1\\\\u$2")
+    codes = F.array_distinct(F.regexp_extract_all(basic, F.lit(r"\\U(00(?:0[1-9A-Fa-f]|10)[0-9A-Fa-f]{4})"), F.lit(1)))
+
+    def put(text, code):
+        pattern = F.concat(F.lit(_UNESCAPED + r"\\U"), code)
+        return F.regexp_replace(text, pattern, F.concat(F.lit("$1"), F.decode(F.unhex(code), "UTF-32")))
+
+    return F.aggregate(codes, basic, put)
 
 
 def _node(term):

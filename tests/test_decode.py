@@ -7,19 +7,14 @@ from canlens.operators.catalog import Catalog
 from canlens.operators.decode import decode_signals, readings
 from canlens.sources.frames import typed_frames
 
-from fleet import fleet_tables, ts
+from fleet import BRAKES_FRAME, ROTOR_FRAME, fleet_tables, ts
 
 # (payload, start, length, little-endian, signed, scale, offset, value)
 VECTORS = [
-    ("E803F6FF19002A00", 0, 16, True, False, 1.0, 0.0, 1000.0),
-    ("E803F6FF19002A00", 16, 16, True, True, 1.0, 0.0, -10.0),
-    ("E803F6FF19002A00", 48, 16, True, False, 0.1, 0.0, 4.2),
+    (ROTOR_FRAME, 3, 13, True, False, 0.02, 0.0, 20.0),
+    (ROTOR_FRAME, 17, 11, True, True, 0.1, -5.0, -8.0),
+    (ROTOR_FRAME, 30, 9, True, False, 0.25, -40.0, -15.0),
     ("05", 2, 1, True, False, 1.0, 0.0, 1.0),
-    ("A0", 0, 8, True, False, 0.5, -40.0, 40.0),
-    ("B0DC", 4, 12, True, False, 1.0, 0.0, 3531.0),
-    ("0080", 0, 16, True, True, 1.0, 0.0, -32768.0),
-    ("00F0FF9C", 7, 16, False, False, 0.1, 0.0, 24.0),
-    ("00F0FF9C", 23, 16, False, True, 0.1, 0.0, -10.0),
     ("FFFFFFFF", 0, 32, True, False, 1.0, 0.0, 4294967295.0),
     ("FFFFFFFFFFFFFFFF", 0, 64, True, True, 1.0, 0.0, -1.0),
     ("FFFFFFFFFFFFFFFF", 0, 64, True, False, 1.0, 0.0, 1.8446744073709552e19),
@@ -81,38 +76,36 @@ def _decode(spark, frames):
 def test_decode_matches_ids_by_bus_and_handles_bad_payloads(spark):
     p = "raw/v1/20240115/u1/tapA.csv"
     frames = [
-        (p, ts(10, 0, 0), "busA", "18fe1001", "E803F6FF19002A00"),  # lower case extended ID
-        (p, ts(10, 0, 1), "busA", "00000123", "05"),  # zero-padded standard ID
-        (p, ts(10, 0, 2), "busA", "123", "12ZZ"),  # bad hex digit
-        (p, ts(10, 0, 3), "busA", "123", "123"),  # odd digit count
-        (p, ts(10, 0, 4), "busA", "123", None),
-        (p, ts(10, 0, 5), "busA", "200", "00F0"),  # second field past the end
-        (p, ts(10, 0, 6), "busC", "123", "05"),  # bus whose dictionary is missing
+        (p, ts(10, 0, 0), "busA", "0cfa011a", ROTOR_FRAME),  # lower case extended ID
+        (p, ts(10, 0, 1), "busA", "000001A3", BRAKES_FRAME),  # zero-padded standard ID
+        (p, ts(10, 0, 2), "busA", "1A3", "12ZZ"),  # bad hex digit
+        (p, ts(10, 0, 3), "busA", "1A3", "123"),  # odd digit count
+        (p, ts(10, 0, 4), "busA", "1A3", None),
+        (p, ts(10, 0, 5), "busA", "1A3", "31"),  # later fields past the end
+        (p, ts(10, 0, 6), "busC", "1A3", "05"),  # bus whose dictionary is missing
         (p, ts(10, 0, 7), "busA", "7FF", "00"),  # unknown ID
-        (p, ts(10, 0, 8), "busA", "0x123", "05"),  # junk ID
-        (p, None, "busA", "123", "05"),
+        (p, ts(10, 0, 8), "busA", "0x1A3", "05"),  # junk ID
+        (p, None, "busA", "1A3", "05"),
     ]
     rows = _decode(spark, frames).collect()
     by = {}
     for r in rows:
         by.setdefault((r["ts"].second if r["ts"] else None, r["signal"]), []).append(r["value"])
-    assert by[(0, "WaterLevel")] == [1000.0]
-    assert by[(0, "Heel")] == [-10.0]
-    assert by[(1, "Flag2")] == [1.0] and by[(1, "Flag1")] == [0.0]
-    assert by[(2, "Flag0")] == [None]
-    assert by[(3, "Flag0")] == [None]
-    assert by[(4, "Flag0")] == [None]
-    assert by[(5, "BatteryVoltage")] == [pytest.approx(0.0)] or by[(5, "BatteryVoltage")][0] is not None
-    assert by[(5, "BatteryCurrent")] == [None]
-    assert not any(k[0] in (6, 7, 8) for k in by)
-    assert not any(k[0] is None for k in by)
+    assert by[(0, "RotorSpeed")] == [pytest.approx(20.0)]
+    assert by[(0, "PitchAngle")] == [pytest.approx(-8.0)]
+    assert by[(0, "HubTemp")] == [-15.0]
+    got = [by[(1, s)] for s in ("Armed", "Fault", "PadWear", "DiscWear", "BrakeMode")]
+    assert got == [[1.0], [0.0], [6.0], [10.0], [2.0]]
+    assert by[(2, "Armed")] == by[(3, "Armed")] == by[(4, "Armed")] == [None]
+    assert by[(5, "Armed")] == [1.0] and by[(5, "DiscWear")] == [None]
+    assert not any(k[0] in (6, 7, 8, None) for k in by)
 
 
 def test_repeated_frames_repeat_rows_and_sensor_comes_from_path(spark):
     p = "raw\\v1\\20240115\\u1\\tap A.csv"
-    frames = [(p, ts(10, 0, 0), "busB", "123", "0F"), (p, ts(10, 0, 0), "busB", "123", "0F")]
+    frames = [(p, ts(10, 0, 0), "busB", "1A3", BRAKES_FRAME)] * 2
     rows = readings(_decode(spark, frames)).collect()
-    assert len(rows) == 8
+    assert len(rows) == 10
     assert {r["sensor"] for r in rows} == {"tap A"}
 
 

@@ -4,7 +4,7 @@ import tempfile
 from canlens.operators.catalog import Catalog
 from canlens.streaming import streams
 
-from fleet import fleet_tables
+from fleet import BRAKES_FRAME, ROTOR_FRAME, fleet_tables
 
 
 def _upload(root: str, name: str, lines: list[str]) -> None:
@@ -23,13 +23,13 @@ def test_csv_uploads_decode_once_across_a_restart(spark):
     cat = Catalog(t["dbc_files"], t["deployments"], t["unit_maps"])
     root = tempfile.mkdtemp(prefix="canlens-stream-")
     out, ckpt = f"{root}/observations", f"{root}/checkpoint"
-    _upload(root, "tapA.csv", ["2024-01-15T10:00:00.000001Z,busA,123,05"])
-    _upload(root, "tap B.csv", ["2024-01-15T10:00:01Z,busB,00000123,0F"])
+    _upload(root, "tapA.csv", [f"2024-01-15T10:00:00.000001Z,busA,1A3,{BRAKES_FRAME}"])
+    _upload(root, "tap B.csv", [f"2024-01-15T10:00:01Z,busB,000001A3,{BRAKES_FRAME}"])
     streams.stream_decode(streams.frame_stream(spark, f"file://{root}/landing", fmt="csv"), cat, out, ckpt)
-    _upload(root, "tapA-2.csv", ["2024-01-15T11:00:00Z,busA,18fe1001,E803F6FF19002A00"])
+    _upload(root, "tapA-2.csv", [f"2024-01-15T11:00:00Z,busA,0cfa011a,{ROTOR_FRAME}"])
     streams.stream_decode(streams.frame_stream(spark, f"file://{root}/landing", fmt="csv"), cat, out, ckpt)
     rows = spark.read.parquet(out).collect()
-    assert len(rows) == 4 + 4 + 4
+    assert len(rows) == 5 + 5 + 3
     assert {r["sensor"] for r in rows} == {"tapA", "tap B", "tapA-2"}
-    flags = sorted(r["value"] for r in rows if r["sensor"] == "tap B")
-    assert flags == [1.0, 1.0, 1.0, 1.0]
+    values = sorted(r["value"] for r in rows if r["sensor"] == "tap B")
+    assert values == [0.0, 1.0, 2.0, 6.0, 10.0]
