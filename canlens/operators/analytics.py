@@ -23,7 +23,8 @@ def daily_signal_summary(readings: DataFrame) -> DataFrame:
 
 
 def write_daily_summary(summary: DataFrame, path: str) -> None:
-    summary.write.mode("overwrite").partitionBy("day").parquet(path)
+    # One row a signal and day: by day, so that a day gets few files.
+    summary.repartition("day").write.mode("overwrite").partitionBy("day").parquet(path)
 
 
 # Rank accuracy of the quantile sketch: error at most n / QUANTILE_ACCURACY.

@@ -25,7 +25,7 @@ from canlens.sources import dbc as dbc_text
 from canlens.sources import frames as frames_src
 from canlens.sources import ontology as onto
 from canlens.sources import sinks, units
-from canlens.sources.tables import read_table
+from canlens.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,10 @@ class Fleet:
         ensure_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
+        # What an earlier job of this session cached of the small tables may be
+        # out of date by now.
+        for name in ("dbc_files", "deployments", "unit_maps", "log_files"):
+            spark.catalog.refreshByPath(table_path(tables_dir, name))
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -212,16 +216,20 @@ def unknown_units_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the six catalog tables (overwriting), report unmapped units and
-    deployments whose dictionary is missing, and return one row per signal
-    with its encoding and its message's frame ID."""
+    """Write the six catalog tables (overwriting) and two reports beside them,
+    unmapped_units and missing_dictionaries (deployments without one), and
+    return one row per signal with its encoding and its message's frame ID."""
     fleet = Fleet(spark, tables_dir)
     cat = fleet.catalog
     paths = sinks.write_tables(cat.tables(), fleet.out("catalog"))
-    for row in unknown_units(cat.blocks, cat.units).limit(100).collect():
-        log.warning("unit %r has no standard code (%d signals)", row["raw_unit"], row["n_signals"])
-    for row in missing_dictionaries(cat.deployments, fleet.table("dbc_files")).limit(100).collect():
-        log.warning("bus %s uses dictionary %s, which is missing", row["platform"], row["dbc"])
+    reports = {
+        "unmapped_units": unknown_units(cat.blocks, cat.units),
+        "missing_dictionaries": missing_dictionaries(cat.deployments, fleet.table("dbc_files")),
+    }
+    for name, path in sinks.write_tables(reports, fleet.out("catalog")).items():
+        n = spark.read.schema(reports[name].schema).parquet(path).count()
+        if n:
+            log.warning("%d rows in the report %s", n, path)
     sig = spark.read.parquet(paths["catalog_signals"])
     enc = spark.read.parquet(paths["catalog_encodings"]).drop("min_value", "max_value")
     msg = spark.read.parquet(paths["catalog_messages"]).select("dbc", "message", "frame_id")
@@ -250,8 +258,9 @@ def ingest_frame_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     ingested = frames_src.ingest_frame_logs(fleet.frame_log, fleet.table("log_files"))
     valid_path, quarantine_path = fleet.out("frames"), fleet.out("quarantine")
     frames_src.write_ingested(ingested, valid_path, quarantine_path)
-    valid = spark.read.parquet(valid_path).select(*frames_src.INGEST_COLUMNS)
-    bad = spark.read.parquet(quarantine_path).select(*frames_src.INGEST_COLUMNS)
+    # The schema is given, since either table may be empty.
+    valid = spark.read.schema(ingested.schema).parquet(valid_path).select(*frames_src.INGEST_COLUMNS)
+    bad = spark.read.schema(ingested.schema).parquet(quarantine_path).select(*frames_src.INGEST_COLUMNS)
     return valid.unionByName(bad)
 
 
@@ -274,8 +283,9 @@ def decode_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     time within each file), and return them read back."""
     fleet = Fleet(spark, tables_dir)
     path = fleet.out("observations")
-    decode.write_observations(fleet.decoded().select(*decode.DECODED_COLUMNS), path)
-    return spark.read.parquet(path).select(*decode.DECODED_COLUMNS)
+    decoded = fleet.decoded().select(*decode.DECODED_COLUMNS)
+    decode.write_observations(decoded, path)
+    return spark.read.schema(decoded.schema).parquet(path).select(*decode.DECODED_COLUMNS)
 
 
 def decode_signals_any_bus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,8 +332,9 @@ def daily_signal_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the per-day summary partitioned by day and return it read back."""
     fleet = Fleet(spark, tables_dir)
     path = fleet.out("daily_signal_summary")
-    analytics.write_daily_summary(analytics.daily_signal_summary(fleet.readings()), path)
-    return spark.read.parquet(path).select(
+    summary = analytics.daily_signal_summary(fleet.readings())
+    analytics.write_daily_summary(summary, path)
+    return spark.read.schema(summary.schema).parquet(path).select(
         "sensor", "dbc", "message", "signal", "day", "n", "min_value", "max_value", "mean_value"
     )
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from canlens import schemas
 from canlens.functions import rdf
 from canlens.plans import jobs
 
@@ -101,3 +102,40 @@ def test_inference_jobs_run_on_the_fleet(spark, data_root):
     assert sub.where(F.col("o") == rdf.SOSA + "Observation").count() > 0
     props = {(r["class_iri"], r["property"]) for r in jobs.properties_of_class(spark, d).collect()}
     assert (rdf.DBC + "Message", rdf.DBC + "hasSignal") in props
+
+
+def _write_fleet(spark, folder, tables):
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+
+def test_jobs_without_any_matching_frame_return_no_rows(spark, tmp_path):
+    from fleet import fleet_tables
+
+    tables = fleet_tables(spark, [("raw/x.csv", None, "busA", "1A3", "05")])
+    tables["log_files"] = spark.createDataFrame([], schemas.TABLES["log_files"])
+    _write_fleet(spark, tmp_path, tables)
+    assert jobs.decode_signals(spark, str(tmp_path)).collect() == []
+    assert jobs.daily_signal_summary(spark, str(tmp_path)).collect() == []
+    assert [r["reason"] for r in jobs.ingest_frame_logs(spark, str(tmp_path)).collect()] == ["null_ts"]
+
+
+def test_jobs_see_dictionaries_replaced_by_another_process(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from fleet import fleet_tables
+
+    _write_fleet(spark, tmp_path, fleet_tables(spark, []))
+    assert jobs.list_messages(spark, str(tmp_path)).count() == 5
+    # A made-up dictionary of 150 signals, each with a unit nobody knows.
+    signals = "".join(f' SG_ S{k} : {k % 60}|1@1+ (1,0) [0|1] "odd{k}" Hub\n' for k in range(150))
+    body = f"BO_ 5 Many: 8 Hub\n{signals}"
+    for part in (tmp_path / "dbc_files.parquet").glob("part-*.parquet"):
+        rows = {"dbc": ["turbine"], "file_name": ["dbc/turbine.dbc"], "body": [body]}
+        pq.write_table(pa.table(rows if part.stat().st_size > 1500 else {k: v[:0] for k, v in rows.items()}), part)
+        (part.parent / f".{part.name}.crc").unlink(missing_ok=True)
+    assert {r["message"] for r in jobs.list_messages(spark, str(tmp_path)).collect()} == {"Many"}
+    jobs.build_catalog(spark, str(tmp_path))
+    out = jobs.Fleet(spark, str(tmp_path)).out("catalog")
+    assert spark.read.parquet(f"{out}/unmapped_units").count() == 150
+    assert spark.read.parquet(f"{out}/missing_dictionaries").count() == 1
