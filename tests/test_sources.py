@@ -38,3 +38,11 @@ def test_malformed_unit_map_fails(spark, body):
     df = spark.createDataFrame([("m", body)], schemas.UNIT_MAPS)
     with pytest.raises(Exception):
         parse_unit_map(df).collect()
+
+
+def test_ontology_literal_beyond_the_basic_plane(spark):
+    from canlens.sources.ontology import ontology_triples
+
+    line = r'<urn:a> <urn:b> "x \U0001F600 \"q\" \\U0001F600" .'
+    rows = ontology_triples(spark.createDataFrame([(1, line)], "line_no long, line string")).collect()
+    assert 'x 😀 "q" \\U0001F600' in list(rows[0])
