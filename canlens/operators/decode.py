@@ -117,6 +117,7 @@ def decode_matched(matched: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
         "sensor", "bus", "ts", "ide", "data", "dbc", "message",
         f["signal"].alias("signal"),
         value.alias("value"),
+        raw.alias("raw"),
         f["min_value"].alias("min_value"),
         f["max_value"].alias("max_value"),
         *extra,

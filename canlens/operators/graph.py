@@ -9,7 +9,7 @@ triples are never generated.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -214,22 +214,71 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def match_triples(triples: DataFrame, s: str | None = None, p: str | None = None, o: str | None = None, **names: str) -> DataFrame:
-    """One triple pattern: filter on the fixed positions and return the free
-    ones under the given names (`s_name="signal"` names the subject column
-    `signal`). A class test is `p=RDF_TYPE, o=<class>`."""
-    out = triples
-    fixed = {"s": s, "p": p, "o": o}
-    for col, value in fixed.items():
-        if value is not None:
-            out = out.where(F.col(col) == value)
-    free = [c for c, v in fixed.items() if v is None]
-    return out.select(*[F.col(c).alias(names.get(f"{c}_name", c)) for c in free]).distinct()
+def _pattern(triples: DataFrame, pattern: tuple[str, str, str]) -> DataFrame:
+    """The triples that fit one pattern: a column of terms per variable. A term
+    is its text and its literal type, which is empty for an IRI."""
+    terms = {
+        "s": F.struct(F.col("s").alias("text"), F.lit("").alias("type")),
+        "p": F.struct(F.col("p").alias("text"), F.lit("").alias("type")),
+        "o": F.struct(F.col("o").alias("text"), F.coalesce("o_type", F.lit("")).alias("type")),
+    }
+    found, variables = triples, {}
+    for place, wanted in zip("spo", pattern):
+        if not wanted.startswith("?"):
+            found = found.where(F.col(place) == wanted)
+        elif wanted in variables:
+            found = found.where(terms[place] == variables[wanted])
+        else:
+            variables[wanted] = terms[place]
+    return found.select(*[term.alias(name) for name, term in variables.items()])
+
+
+def match_triples(
+    triples_with: Callable[[str | None], DataFrame], patterns: list[tuple[str, str, str]]
+) -> DataFrame:
+    """Every way to fill in the variables (`?name`) of triple patterns so that
+    all of them are in the graph; one column per variable.
+
+    `triples_with(p)` gives the graph's triples with predicate p, or all of them
+    for None. Patterns are joined on the variables they share, in any order;
+    patterns that share none with the others are an error.
+    """
+    names = list(dict.fromkeys(t for pattern in patterns for t in pattern if t.startswith("?")))
+    waiting, solved = list(patterns), None
+    while waiting:
+        linked = [p for p in waiting if any(t.startswith("?") and (solved is None or t in solved.columns) for t in p)]
+        if not linked:
+            raise ValueError(f"no variable links these patterns to the others: {waiting}")
+        waiting.remove(linked[0])
+        predicate = linked[0][1]
+        found = _pattern(triples_with(None if predicate.startswith("?") else predicate), linked[0])
+        solved = found if solved is None else solved.join(found, [c for c in found.columns if c in solved.columns])
+    return solved.select(*[F.col(f"`{n}`.text").alias(n[1:]) for n in names]).distinct()
+
+
+def properties_of(triples: DataFrame, names: list[str]) -> DataFrame:
+    """All properties and values of the individuals with these names. The filter
+    on subjects reaches the mappings, before any triple is made."""
+    subjects = [rdf.individual(F.lit(name)) for name in names]
+    return triples.where(F.col("s").isin(subjects)).select(
+        "s", F.col("p").alias("property"), F.col("o").alias("value"), F.col("o_type").alias("value_type")
+    )
 
 
-def properties_of(triples: DataFrame, subjects: DataFrame) -> DataFrame:
-    """Every (s, property, value) of the given subjects (a DataFrame with a
-    column `s`), as a semi-join so the subjects are not duplicated."""
-    return triples.join(subjects.select("s").distinct(), "s", "left_semi").select(
-        "s", F.col("p").alias("property"), F.col("o").alias("value"), F.col("o_type").alias("value_type")
+def ntriples(triples: DataFrame) -> DataFrame:
+    """Each triple as a line of N-Triples text."""
+
+    def node(name: str) -> Column:
+        return F.when(F.col(name).startswith("_:"), F.col(name)).otherwise(F.concat(F.lit("<"), name, F.lit(">")))
+
+    text = F.col("o")
+    for char, escaped in (("\\", "\\\\"), ('"', '\\"'), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(char), F.lit(escaped))
+    kind = (
+        F.when(F.col("o_type") == rdf.XSD_STRING, F.lit(""))
+        .when(F.col("o_type").contains(":"), F.concat(F.lit("^^<"), "o_type", F.lit(">")))
+        .otherwise(F.col("o_type"))  # A language tag with its @.
     )
+    literal = F.concat(F.lit('"'), text, F.lit('"'), kind)
+    value = F.when(F.col("o_type").isNull(), node("o")).otherwise(literal)
+    return triples.select(F.concat_ws(" ", node("s"), node("p"), value, F.lit(".")).alias("line"))

@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canlens.functions import rdf
-from canlens.operators import analytics, decode, graph, inference, quality
+from canlens.operators import analytics, decode, graph, inference, quality, timing
 from canlens.operators.catalog import Catalog, missing_dictionaries, unknown_units
 from canlens.plans import questions as cq
 from canlens.session import ensure_utc, output_dir
 from canlens.sources import dbc as dbc_text
 from canlens.sources import frames as frames_src
 from canlens.sources import ontology as onto
-from canlens.sources import sinks, units
+from canlens.sources import sinks, traces, units
 from canlens.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ class Fleet:
         self.tables_dir = tables_dir
         # What an earlier job of this session cached of the small tables may be
         # out of date by now.
-        for name in ("dbc_files", "deployments", "unit_maps", "log_files"):
+        for name in ("dbc_files", "deployments", "unit_maps", "log_files", "log_lines"):
             spark.catalog.refreshByPath(table_path(tables_dir, name))
 
     def table(self, name: str) -> DataFrame:
@@ -264,6 +264,32 @@ def ingest_frame_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.unionByName(bad)
 
 
+def scan_frame_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The frames of all raw CSV traces, each field found by its header."""
+    return traces.trace_frames(Fleet(spark, tables_dir).table("log_lines"))
+
+
+def signal_gaps(spark: SparkSession, tables_dir: str, multiple: float = 3) -> DataFrame:
+    """Missing cycles in the traces: pauses longer than `multiple` cycle times."""
+    fleet = Fleet(spark, tables_dir)
+    cycles = dbc_text.cycle_times(fleet.table("dbc_files"), fleet.catalog.blocks)
+    return timing.signal_gaps(traces.trace_frames(fleet.table("log_lines")), fleet.catalog, cycles, multiple)
+
+
+def out_of_order_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Traces not written in time order, to set lateness limits by."""
+    return timing.out_of_order_frames(scan_frame_logs(spark, tables_dir))
+
+
+def detect_multivalue_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the catalog's sheets hold lists in one cell."""
+    sheets = []
+    for name, table in Fleet(spark, tables_dir).catalog.tables().items():
+        flags = sinks.detect_multivalue_columns(sinks.flat_table(table), table.columns)
+        sheets.append(flags.select(F.lit(name).alias("sheet"), F.col("column").alias("column_name"), "is_multi"))
+    return graph.union_all(sheets)
+
+
 def register_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the catalog tables, frames and observations as views."""
     fleet = Fleet(spark, tables_dir)
@@ -364,6 +390,25 @@ def signal_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.signal_name_collisions(Fleet(spark, tables_dir).catalog.blocks)
 
 
+def state_durations(spark: SparkSession, tables_dir: str, max_hold: timedelta = timedelta(minutes=10)) -> DataFrame:
+    """How long each sensor's signals spent in each named state."""
+    fleet = Fleet(spark, tables_dir)
+    labels = dbc_text.value_labels(fleet.table("dbc_files"), fleet.catalog.blocks)
+    return timing.state_durations(fleet.readings(), labels, max_hold)
+
+
+def align_signals(
+    spark: SparkSession,
+    tables_dir: str,
+    signals: tuple[str, ...] = ("EngSpeed", "EngCoolantTemp", "EngOilPressure", "EngFuelRate"),
+    step: timedelta = timedelta(minutes=1),
+    max_age: timedelta = timedelta(minutes=10),
+) -> DataFrame:
+    """Each sensor's signals side by side on a time grid, for plots and models."""
+    readings = Fleet(spark, tables_dir).readings(signals=list(signals))
+    return timing.align_signals(readings, list(signals), step, max_age)
+
+
 # --- graph ----------------------------------------------------------------
 
 
@@ -371,6 +416,42 @@ def knowledge_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Fleet(spark, tables_dir).knowledge_graph()
 
 
+def match_triples(
+    spark: SparkSession,
+    tables_dir: str,
+    patterns: tuple[tuple[str, str, str], ...] = (
+        ("?reading", rdf.SOSA + "observedProperty", rdf.INDIVIDUALS + "EngCoolantTemp"),
+        ("?reading", rdf.SOSA + "hasSimpleResult", "?value"),
+        ("?reading", rdf.DBC + "decodedFrom", "?frame"),
+        ("?frame", rdf.DBC + "observedOn", "?bus"),
+    ),
+) -> DataFrame:
+    """Answers a graph question given as triple patterns; by default, the
+    readings of a temperature with their frames and buses."""
+    fleet = Fleet(spark, tables_dir)
+    return graph.match_triples(lambda p: graph.union_all(fleet.graph_parts(only=p and [p])), list(patterns))
+
+
+def properties_of(
+    spark: SparkSession,
+    tables_dir: str,
+    names: tuple[str, ...] = ("EngineCtl1", "EngCoolantTemp", "tap v07 can1", "v07-can1"),
+) -> DataFrame:
+    """Everything the graph says about the individuals with these names."""
+    return graph.properties_of(Fleet(spark, tables_dir).knowledge_graph(), list(names))
+
+
+def export_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the graph and its ontology as N-Triples text for other graph
+    tools, and returns the lines."""
+    fleet = Fleet(spark, tables_dir)
+    small, *large = fleet.graph_parts()
+    lines = graph.ntriples(graph.union_all([graph.knowledge_graph([small, fleet.ontology]), *large]))
+    path = fleet.out("graph_text")
+    lines.write.mode("overwrite").text(path)
+    return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
+
+
 def triples_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     fleet = Fleet(spark, tables_dir)
     return graph.triples_frames(fleet.frame_log, partitions=fleet.fanout_partitions)

@@ -39,6 +39,12 @@ FRAME_LOG = T.StructType([
     T.StructField("data", T.StringType()),
 ])
 
+LOG_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("source_path", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
 # A logger's CSV file: the frame columns without the path, which comes from
 # the file name.
 FRAME_CSV = T.StructType([
@@ -55,6 +61,7 @@ TABLES = {
     "axiom_lines": AXIOM_LINES,
     "log_files": LOG_FILES,
     "frame_log": FRAME_LOG,
+    "log_lines": LOG_LINES,
 }
 
 TRIPLES = T.StructType([

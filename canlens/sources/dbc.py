@@ -170,3 +170,58 @@ def parse_dbc_signals(dbc_files: DataFrame) -> DataFrame:
         "receivers",
         "mux",
     )
+
+
+# `BA_ "GenMsgCycleTime" BO_ <id> <ms>;` and the default for all other messages.
+CYCLE_TIME = r'(?m)^BA_ +"GenMsgCycleTime" +BO_ +(\d+) +(\d+)[.\d]* *;'
+DEFAULT_CYCLE_TIME = r'(?m)^BA_DEF_DEF_ +"GenMsgCycleTime" +(\d+)'
+# `VAL_ <id> <signal> <n> "<label>" <n> "<label>" ... ;`
+VALUE_TABLE = r'(?m)^VAL_ +(\d+) +([^\s;]+)((?:\s+-?\d+\s+"(?:[^"\\]++|\\.)*+")*+)\s*;'
+VALUE_LABEL = r'(-?\d+)\s+"((?:[^"\\]++|\\.)*+)"'
+
+
+def _pairs(text: Column, pattern: str, first: str, second: str) -> Column:
+    """Both groups of every match, as an array of structs."""
+    groups = [F.regexp_extract_all(text, F.lit(pattern), F.lit(k)).alias(name) for k, name in ((1, first), (2, second))]
+    return F.arrays_zip(*groups)
+
+
+def _declared_ids(blocks: DataFrame) -> DataFrame:
+    """Each message with its ID as the dictionary writes it (bit 31 marks an
+    extended frame)."""
+    declared = F.col("frame_id") + F.when(F.col("extended"), F.lit(0x80000000)).otherwise(F.lit(0))
+    return blocks.select("dbc", "message", "frame_id", declared.cast("string").alias("id")).distinct()
+
+
+def cycle_times(dbc_files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(dbc, message, frame_id, cycle_ms) of the messages sent in a cycle: their
+    own cycle time or else the dictionary's default, unless that is 0."""
+    body = normalize_body(F.col("body"))
+    files = dbc_files.select(
+        "dbc",
+        _pairs(body, CYCLE_TIME, "id", "ms").alias("own"),
+        F.regexp_extract(body, DEFAULT_CYCLE_TIME, 1).try_cast("int").alias("default_ms"),
+    )
+    own = F.get(F.filter("own", lambda c: c["id"] == F.col("id")), F.lit(0))["ms"].try_cast("int")
+    return (
+        _declared_ids(blocks)
+        .join(files, "dbc")
+        .select("dbc", "message", "frame_id", F.coalesce(own, "default_ms").alias("cycle_ms"))
+        .where("cycle_ms > 0")
+        .distinct()
+    )
+
+
+def value_labels(dbc_files: DataFrame, blocks: DataFrame) -> DataFrame:
+    """(dbc, message, signal, labels) of the signals whose raw values have
+    names; labels is an array of (state, label)."""
+    body = normalize_body(F.col("body"))
+    tables = dbc_files.select(
+        "dbc",
+        F.explode(
+            F.arrays_zip(*[F.regexp_extract_all(body, F.lit(VALUE_TABLE), F.lit(k)).alias(n) for k, n in ((1, "id"), (2, "signal"), (3, "text"))])
+        ).alias("t"),
+    ).select("dbc", "t.id", "t.signal", _pairs(F.col("t.text"), VALUE_LABEL, "state", "label").alias("labels"))
+    return _declared_ids(blocks).join(tables, ["dbc", "id"]).select("dbc", "message", "signal", "labels").dropDuplicates(
+        ["dbc", "message", "signal"]
+    )

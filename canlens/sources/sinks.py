@@ -21,7 +21,7 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
 def detect_multivalue_columns(df: DataFrame, columns: list[str], delimiter: str = ",") -> DataFrame:
     """(column, is_multi): a column is multi-valued when any non-null cell
     holds the delimiter. One aggregate pass over the table."""
-    flags = df.agg(*[F.bool_or(F.coalesce(F.col(c).contains(delimiter), F.lit(False))).alias(c) for c in columns])
+    flags = df.agg(*[F.coalesce(F.bool_or(F.col(c).cast("string").contains(delimiter)), F.lit(False)).alias(c) for c in columns])
     return flags.unpivot([], columns, "column", "is_multi")
 
 

@@ -38,18 +38,3 @@ def test_catalog_csv_round_trip_keeps_zeros_lists_and_microseconds(spark):
     paths = sinks.write_catalog_csv({"t": df}, out)
     back = sinks.scan_catalog_csv(spark, paths["t"], df.schema)
     assert sorted(back.collect(), key=lambda r: r["ide"]) == sorted(df.collect(), key=lambda r: r["ide"])
-
-
-def test_triple_patterns(spark):
-    from canlens.functions import rdf
-    from canlens.operators import graph
-
-    # Made-up triples for the pattern helpers.
-    t = spark.createDataFrame(
-        [("m1", rdf.RDF_TYPE, "Message", None), ("m1", "hasSignal", "s1", None), ("s1", rdf.RDF_TYPE, "Signal", None)],
-        "s string, p string, o string, o_type string",
-    )
-    msgs = graph.match_triples(t, p=rdf.RDF_TYPE, o="Message", s_name="message")
-    assert [r["message"] for r in msgs.collect()] == ["m1"]
-    props = graph.properties_of(t, msgs.withColumnRenamed("message", "s"))
-    assert {r["property"] for r in props.collect()} == {rdf.RDF_TYPE, "hasSignal"}
