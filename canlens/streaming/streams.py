@@ -1,22 +1,23 @@
 """Structured Streaming jobs over frame-log files as they arrive.
 
-Log files land in a folder; the file source picks them up oldest first, and
-`max_files_per_trigger=1` makes every upload its own micro-batch, so
-lateness can be judged per file. The catalog side is static and broadcast,
+Log files land in a folder; the file source picks them up oldest first, many
+to a micro-batch. Where lateness is judged per file, `max_files_per_trigger=1`
+makes every upload its own micro-batch. The catalog side is static and broadcast,
 so decoding is a stateless stream-static join.
 
 Lateness: a reading is late when its time is below M - delay, M being the
 largest frame time of all earlier micro-batches. Spark's own watermark drops
 late rows per window (a late row still counts in windows that are open), so
 the late rows are removed first by `keep_on_time`, which tracks M in a
-small table with one row per micro-batch. Its writes are keyed by batch ID
-and overwrite, so a batch replayed after a failure writes the same files.
+small table with one row per micro-batch. A batch's readings are published
+once, so a batch replayed after a failure adds nothing.
 The windowed aggregations downstream then run on Spark's own watermarked
 state, which drops windows once they close.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -36,7 +37,7 @@ def _interval(delta: timedelta) -> str:
     return f"{int(delta.total_seconds())} seconds"
 
 
-def frame_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
+def frame_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int = 1000) -> DataFrame:
     """Frame rows of files as they appear in `landing`, with a declared
     schema. Parquet files carry the frame-log columns; CSV logger files get
     `source_path` from their own path."""
@@ -78,11 +79,26 @@ def stream_decode(frames: DataFrame, catalog: Catalog, out_path: str, checkpoint
     return _run(writer)
 
 
-def _batch_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds a folder, and the folder's path on it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()), folder
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    files, folder = _file_system(spark, path)
+    return files.exists(folder)
+
+
+def _publish(df: DataFrame, staging: str, path: str) -> None:
+    """Writes a table aside and renames its folder, so that readers of `path`
+    see all of it or nothing."""
+    staged = f"{staging}/{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    files, target = _file_system(df.sparkSession, path)
+    files.mkdirs(target.getParent())
+    if not files.rename(_file_system(df.sparkSession, staged)[1], target):
+        raise OSError(f"cannot rename {staged} to {path}")
 
 
 def _upsert_by_batch(path: str) -> Callable[[DataFrame, int], None]:
@@ -95,49 +111,42 @@ def _upsert_by_batch(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-MARKS_SCHEMA = "max_ts timestamp, batch_id long"
-
-
-def _earlier_max(spark: SparkSession, marks_path: str, batch_id: int):
-    """Largest frame time of all batches before `batch_id`.
-
-    Each batch's mark holds the running maximum, so normally only the mark
-    of the previous batch is read; if it is missing (the first batch, or a
-    batch that wrote none), all earlier marks are scanned.
-    """
-    try:
-        row = spark.read.schema("max_ts timestamp").parquet(f"{marks_path}/batch_id={batch_id - 1}").first()
-        if row is not None:
-            return row["max_ts"]
-    except Exception:
-        pass
-    marks = _batch_table(spark, marks_path, MARKS_SCHEMA)
-    return marks.where(F.col("batch_id") < batch_id).agg(F.max("max_ts").alias("m")).first()["m"]
-
-
 def keep_on_time(frames: DataFrame, catalog: Catalog, out_path: str, checkpoint: str, delay: timedelta) -> StreamingQuery:
     """Store the readings of each micro-batch that are not late.
 
-    `out_path/kept` holds the kept readings (partitioned by batch ID) and
-    `out_path/marks` one row per batch with the largest frame time so far.
+    `frames` must bring one upload per micro-batch, since lateness is judged
+    against all earlier batches. `out_path/kept` holds the kept readings
+    (partitioned by batch ID) and `out_path/marks` one row per batch with the
+    largest frame time so far.
+
+    A batch's readings appear as a whole by a rename, after its mark, and only
+    once: a batch replayed after a failure that finds them there does nothing.
+    So a stream that reads `kept` gets every reading exactly once. This needs a
+    file system that renames folders atomically, as HDFS does.
     """
     kept_path, marks_path = f"{out_path}/kept", f"{out_path}/marks"
     delay_us = int(delay.total_seconds() * 1_000_000)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = _earlier_max(spark, marks_path, batch_id)
+        kept = f"{kept_path}/batch_id={batch_id}"
+        if _exists(spark, kept):
+            return
+        # Every batch leaves a mark, so only the first has none before it.
+        earlier = None
+        if batch_id > 0:
+            earlier = spark.read.schema("max_ts timestamp").parquet(f"{marks_path}/batch_id={batch_id - 1}").first()["max_ts"]
+        running = batch.agg(F.max("ts").alias("max_ts")).select(
+            F.greatest(F.col("max_ts"), F.lit(earlier).cast("timestamp")).alias("max_ts")
+        )
+        running.write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
         readings = decode.readings(decode.decode_signals(frames_src.typed_frames(batch), catalog)).select(
             *READING_COLUMNS
         )
         if earlier is not None:
             bound = F.unix_micros(F.lit(earlier)) - F.lit(delay_us)
             readings = readings.where(F.unix_micros("ts") >= bound)
-        readings.write.mode("overwrite").parquet(f"{kept_path}/batch_id={batch_id}")
-        running = batch.agg(F.max("ts").alias("max_ts")).select(
-            F.greatest(F.col("max_ts"), F.lit(earlier).cast("timestamp")).alias("max_ts")
-        )
-        running.write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
+        _publish(readings, f"{out_path}/staging", kept)
 
     writer = frames.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer)

@@ -1,5 +1,9 @@
 import os
 import tempfile
+from datetime import timedelta
+
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from canlens.operators.catalog import Catalog
 from canlens.streaming import streams
@@ -33,3 +37,35 @@ def test_csv_uploads_decode_once_across_a_restart(spark):
     assert {r["sensor"] for r in rows} == {"tapA", "tap B", "tapA-2"}
     values = sorted(r["value"] for r in rows if r["sensor"] == "tap B")
     assert values == [0.0, 1.0, 2.0, 6.0, 10.0]
+
+
+def test_a_replayed_batch_is_kept_and_counted_once(spark):
+    """The second run has lost its checkpoint, so it repeats every batch."""
+    root = tempfile.mkdtemp(prefix="canlens-stream-")
+    t = fleet_tables(spark, [])
+    cat = Catalog(t["dbc_files"], t["deployments"], t["unit_maps"])
+    _upload(root, "tapA.csv", [f"2024-01-15T10:00:00Z,busA,1A3,{BRAKES_FRAME}"])
+    means = []
+    for run in ("first", "second"):
+        frames = streams.frame_stream(spark, f"file://{root}/landing", fmt="csv", max_files_per_trigger=1)
+        streams.keep_on_time(frames, cat, f"{root}/on-time", f"{root}/checkpoint-{run}", timedelta(days=1))
+        streams.stream_trailing_mean(streams.kept_stream(spark, f"{root}/on-time"), f"{root}/means", f"{root}/checkpoint-means")
+        means.append(streams.current_rows(spark, f"{root}/means", ["sensor", "signal", "window_start"]).collect())
+    assert {r["n"] for r in means[0]} == {1}
+    assert sorted(means[0]) == sorted(means[1])
+
+
+def test_a_lost_mark_stops_the_stream(spark):
+    root = tempfile.mkdtemp(prefix="canlens-stream-")
+    t = fleet_tables(spark, [])
+    cat = Catalog(t["dbc_files"], t["deployments"], t["unit_maps"])
+
+    def run(out):
+        frames = streams.frame_stream(spark, f"file://{root}/landing", fmt="csv", max_files_per_trigger=1)
+        streams.keep_on_time(frames, cat, f"{root}/{out}", f"{root}/checkpoint", timedelta(days=1))
+
+    _upload(root, "tapA.csv", [f"2024-01-15T10:00:00Z,busA,1A3,{BRAKES_FRAME}"])
+    run("on-time")
+    _upload(root, "tapB.csv", [f"2024-01-15T10:00:00Z,busB,1A3,{BRAKES_FRAME}"])
+    with pytest.raises(StreamingQueryException):
+        run("elsewhere")  # Holds no marks of the first batch.
