@@ -40,7 +40,8 @@ def map_to_triples(df: DataFrame, subject: Column, terms, only: Iterable[str] |
             continue
         cols.append(c.col if isinstance(c, Many) else F.array(c))
     if not cols:
-        return df.sparkSession.createDataFrame([], "s string, p string, o string, o_type string")
+        # The optimizer sees that this is empty and drops the scan.
+        return df.select(*[F.lit(None).cast("string").alias(c) for c in TRIPLE_COLUMNS]).where(F.lit(False))
     return (
         df.select(subject.alias("s"), F.inline(F.concat(*cols)))
         .where(F.col("s").isNotNull() & F.col("o").isNotNull())

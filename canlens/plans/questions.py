@@ -149,17 +149,37 @@ def observation_types(subclass_triples: DataFrame) -> DataFrame:
     )
 
 
+def _used_properties(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """The properties whose column has a value in some row: one count per
+    column, merged from all tasks."""
+    counts = rows.agg(*[F.count(c).alias(f"n_{k}") for k, c in enumerate(columns.values())])
+    used = F.array(*[F.when(F.col(f"n_{k}") > 0, F.lit(p)) for k, p in enumerate(columns)])
+    return counts.select(F.explode(F.array_compact(used)).alias("property"))
+
+
 def frame_log_properties(frame_log: DataFrame) -> DataFrame:
-    return graph.triples_frames(frame_log, dedup=False).select(F.col("p").alias("property")).distinct()
+    """The properties that logged frames have in the graph."""
+    columns = {
+        rdf.RDF_TYPE: "ide",
+        rdf.DBC + "observedOn": "bus_channel",
+        rdf.SOSA + "resultTime": "ts",
+        rdf.SOSA + "hasSimpleResult": "data",
+        rdf.DBC + "hasHexID": "ide",
+    }
+    return _used_properties(frame_log.dropna(subset=["ide", "ts", "data"]), columns)
 
 
 def signal_log_properties(observations: DataFrame, limit: int = 10) -> DataFrame:
-    return (
-        graph.triples_observations(observations, dedup=False)
-        .select(F.col("p").alias("property"))
-        .distinct()
-        .limit(limit)
-    )
+    """The properties that decoded readings have in the graph."""
+    columns = {
+        rdf.RDF_TYPE: "observation_id",
+        rdf.DBC + "decodedFrom": "frame_iri",
+        rdf.SOSA + "hasSimpleResult": "value",
+        rdf.SOSA + "madeBySensor": "sensor",
+        rdf.SOSA + "observedProperty": "signal",
+        rdf.SOSA + "resultTime": "ts",
+    }
+    return _used_properties(observations, columns).limit(limit)
 
 
 def buses_with_traffic(frame_log: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from canlens.functions import rdf
 from canlens.operators import graph
 from canlens.sources.ontology import ontology_triples
 
+from fleet import ts
+
 M, S = rdf.INDIVIDUALS + "m%201", rdf.INDIVIDUALS + "s1"
 
 
@@ -39,3 +41,15 @@ def test_ntriples_text_reads_back_as_the_same_triples(spark, triples):
     assert f'<{S}> <urn:note> "a \\"b\\" \\\\ c\\nd\\re"@en .' in [r["line"] for r in lines.collect()]
     back = ontology_triples(lines.selectExpr("1L AS line_no", "line"))
     assert {tuple(r) for r in back.collect()} == {tuple(r) for r in triples.collect()}
+
+
+def test_properties_in_use_are_those_of_the_graph(spark):
+    from canlens.plans import questions
+
+    schema = "source_path string, ts timestamp, bus_channel string, ide string, data string"
+    # Made-up frames: only the one without a payload names its bus.
+    rows = spark.createDataFrame([("f", ts(1, 0, 0), None, "1A3", "0F"), ("f", ts(1, 0, 0), "busA", "1A3", None)], schema)
+    used = {r["property"] for r in questions.frame_log_properties(rows).collect()}
+    assert used == {r["p"] for r in graph.triples_frames(rows).collect()}
+    assert len(used) == 4
+    assert questions.frame_log_properties(rows.limit(0)).count() == 0
