@@ -46,10 +46,10 @@ LOG_LINES = T.StructType([
 ])
 
 # A logger's CSV file: the frame columns without the path, which comes from
-# the file name.
+# the file name. The names are those of the file's header.
 FRAME_CSV = T.StructType([
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("bus_channel", T.StringType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("busChannel", T.StringType()),
     T.StructField("ide", T.StringType()),
     T.StructField("data", T.StringType()),
 ])

@@ -18,21 +18,23 @@ REASONS = ("null_ts", "null_bus", "bad_id", "bad_payload")
 
 
 def scan_frame_logs(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Read logger CSV files (`ts,busChannel,ide,data` with a header) with a
-    declared schema; the file's path becomes `source_path`.
+    """Read logger CSV files with a declared schema; the file's path becomes
+    `source_path`. A file whose header is not `timestamp,busChannel,ide,data`
+    fails the job; `traces.trace_frames` reads columns in any order.
 
     Spark reports the path percent-encoded, so it is decoded first.
     """
     raw = (
         spark.read.option("header", True)
+        .option("enforceSchema", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]")
         .schema(schemas.FRAME_CSV)
         .csv(path_glob)
     )
     return raw.select(
         F.url_decode(F.col("_metadata.file_path")).alias("source_path"),
-        "ts",
-        "bus_channel",
+        F.col("timestamp").alias("ts"),
+        F.col("busChannel").alias("bus_channel"),
         "ide",
         "data",
     )

@@ -44,9 +44,13 @@ def frame_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_fi
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "parquet":
         return reader.schema(schemas.FRAME_LOG).parquet(landing)
-    raw = reader.option("header", True).schema(schemas.FRAME_CSV).csv(landing)
+    raw = reader.option("header", True).option("enforceSchema", False).schema(schemas.FRAME_CSV).csv(landing)
     return raw.select(
-        F.url_decode(F.col("_metadata.file_path")).alias("source_path"), "ts", "bus_channel", "ide", "data"
+        F.url_decode(F.col("_metadata.file_path")).alias("source_path"),
+        F.col("timestamp").alias("ts"),
+        F.col("busChannel").alias("bus_channel"),
+        "ide",
+        "data",
     )
 
 

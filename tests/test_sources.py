@@ -15,7 +15,7 @@ def test_csv_logs_keep_leading_zeros_microseconds_and_paths(spark):
     os.makedirs(folder)
     # A made-up logger file; the name has a space, as some loggers write.
     with open(os.path.join(folder, "tap A.csv"), "w") as f:
-        f.write("ts,busChannel,ide,data\n")
+        f.write("timestamp,busChannel,ide,data\n")
         f.write("2024-01-15T10:00:00.000001Z,busA,00000123,0F\n")
         f.write("2024-01-15T10:00:00.250000Z,busA,18FE1001,E803F6FF19002A00\n")
     frames = scan_frame_logs(spark, f"{root}/raw/*/*/*/*.csv")
@@ -27,6 +27,15 @@ def test_csv_logs_keep_leading_zeros_microseconds_and_paths(spark):
     assert rows[0]["data"] == "0F"
 
 
+def test_csv_logs_with_other_columns_fail(spark):
+    root = tempfile.mkdtemp(prefix="canlens-csv-")
+    # A made-up file whose ID and bus have changed places.
+    with open(f"{root}/tap.csv", "w") as f:
+        f.write("timestamp,ide,busChannel,data\n2024-01-15T10:00:00.000001Z,123,busA,0F\n")
+    with pytest.raises(Exception, match="(?i)header"):
+        scan_frame_logs(spark, f"{root}/*.csv").collect()
+
+
 def test_unit_map_keeps_case_variants(spark):
     df = spark.createDataFrame([("m", '{"V": "V", "v": "V", "MA": "MegaA", "ma": "MilliA", "\\u00b0": "DEG"}')], schemas.UNIT_MAPS)
     rows = {(r["raw_unit"], r["unit"]) for r in parse_unit_map(df).collect()}

@@ -17,7 +17,7 @@ def _upload(root: str, name: str, lines: list[str]) -> None:
     # Made-up logger uploads; written aside and renamed so a file appears complete.
     tmp = os.path.join(root, name + ".part")
     with open(tmp, "w") as f:
-        f.write("ts,busChannel,ide,data\n")
+        f.write("timestamp,busChannel,ide,data\n")
         f.writelines(line + "\n" for line in lines)
     os.rename(tmp, os.path.join(folder, name))
 
