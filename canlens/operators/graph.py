@@ -10,6 +10,7 @@ triples are never generated.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,19 @@ def map_to_triples(df: DataFrame, subject: Column, terms, only: Iterable[str] |
     )
 
 
+class Mapping(NamedTuple):
+    """How a table becomes triples when each row is an individual of its own:
+    its class, its IRI and its terms besides the type."""
+
+    rows: DataFrame
+    cls: str
+    subject: Column
+    terms: list
+
+    def triples(self, only: Iterable[str] | None = None) -> DataFrame:
+        return map_to_triples(self.rows, self.subject, [_type(self.cls), *self.terms], only)
+
+
 def _as_set(df: DataFrame, dedup: bool) -> DataFrame:
     """The graph is a set; a caller that unions several mappings dedups once."""
     return df.distinct() if dedup else df
@@ -70,17 +84,15 @@ def _lit(p: str, lexical: Column, xsd: str) -> tuple[str, Column]:
     return (p, rdf.term(p, lexical, xsd))
 
 
-def triples_frames(frame_log: DataFrame, only=None, dedup: bool = True, partitions: int | None = None) -> DataFrame:
+def frame_mapping(frame_log: DataFrame, partitions: int | None = None) -> Mapping:
     """Logged frames: type, bus, time, payload and hex ID. Rows without an
     ID, time or payload have no IRI and give nothing.
 
     Frames are first grouped by (ID, time, payload), the parts of the
     subject, with the set of buses they were seen on. Each group then emits
     its triples once, so the triples need no distinct of their own: the
-    shuffle moves one row per frame, not one per triple. `dedup` is kept for
-    symmetry with the other mappings; the result is always a set.
-    `partitions` fixes the shuffle's width, since each frame becomes five
-    triples after it.
+    shuffle moves one row per frame, not one per triple. `partitions` fixes
+    the shuffle's width, since each frame becomes five triples after it.
     """
     frames = frame_log.where(F.col("ide").isNotNull() & F.col("ts").isNotNull() & F.col("data").isNotNull())
     if partitions:
@@ -97,13 +109,16 @@ def triples_frames(frame_log: DataFrame, only=None, dedup: bool = True, partitio
         rdf.percent_encode(F.col("data")),
     )
     terms = [
-        _type(rdf.DBC + "MessageLog"),
         _iris(rdf.DBC + "observedOn", F.col("buses")),
         _lit(rdf.SOSA + "resultTime", ts_lex, rdf.XSD_DATETIME),
         _lit(rdf.SOSA + "hasSimpleResult", F.col("data"), rdf.XSD_STRING),
         _lit(rdf.DBC + "hasHexID", F.col("ide"), rdf.XSD_STRING),
     ]
-    return map_to_triples(frames, subject, terms, only)
+    return Mapping(frames, rdf.DBC + "MessageLog", subject, terms)
+
+
+def triples_frames(frame_log: DataFrame, only=None, partitions: int | None = None) -> DataFrame:
+    return frame_mapping(frame_log, partitions).triples(only)
 
 
 def triples_nodes(nodes: DataFrame, only=None, dedup: bool = True) -> DataFrame:
@@ -136,10 +151,9 @@ def triples_signals(signals: DataFrame, only=None, dedup: bool = True) -> DataFr
     return _as_set(map_to_triples(signals, rdf.individual(F.col("signal")), terms, only), dedup)
 
 
-def triples_observations(observations: DataFrame, only=None, dedup: bool = True) -> DataFrame:
-    """Decoded readings (rows of `with_observation_ids`). A caller that
-    passes readings of distinct frames, where no two readings share an ID,
-    can skip the distinct. Precomputed `obs_iri`, `signal_iri`, `sensor_iri`
+def observation_mapping(observations: DataFrame) -> Mapping:
+    """Decoded readings (rows of `with_observation_ids`) of distinct frames.
+    Where two readings still share an ID, their triples need a distinct. Precomputed `obs_iri`, `signal_iri`, `sensor_iri`
     and `ts_lex` columns are used when present."""
     cols = set(observations.columns)
 
@@ -148,7 +162,6 @@ def triples_observations(observations: DataFrame, only=None, dedup: bool = True)
 
     ts_lex = given("ts_lex", rdf.datetime_literal(F.col("ts")))
     terms = [
-        _type(rdf.DBC + "SignalLog"),
         (rdf.DBC + "decodedFrom", rdf.term(rdf.DBC + "decodedFrom", F.col("frame_iri"))),
         _lit(rdf.SOSA + "hasSimpleResult", rdf.double_literal(F.col("value")), rdf.XSD_DOUBLE),
         (rdf.SOSA + "madeBySensor", rdf.term(rdf.SOSA + "madeBySensor", given("sensor_iri", rdf.individual(F.col("sensor"))))),
@@ -156,7 +169,7 @@ def triples_observations(observations: DataFrame, only=None, dedup: bool = True)
         _lit(rdf.SOSA + "resultTime", ts_lex, rdf.XSD_DATETIME),
     ]
     subject = given("obs_iri", rdf.individual(F.col("observation_id")))
-    return _as_set(map_to_triples(observations, subject, terms, only), dedup)
+    return Mapping(observations, rdf.DBC + "SignalLog", subject, terms)
 
 
 def triples_sensors(sensors: DataFrame, only=None, dedup: bool = True) -> DataFrame:

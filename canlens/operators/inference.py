@@ -1,9 +1,14 @@
 """Inference over the graph from the ontology's axioms.
 
-The axiom tables are ontology-sized and broadcast. Checks against types the
-graph already states are done by grouping on (subject, class) once, rather
-than anti-joining the whole graph: inferred and stated types are unioned
-with a flag and a pair is new when no stated row carries it.
+Individuals that several tables describe (messages, signals, sensors, ...) are
+grouped by (subject, class) once: inferred and stated types are unioned with a
+flag, and a pair is new when no stated row carries it.
+
+Frames and readings are far more, but each comes from one row of a mapping that
+fixes its class and predicates. What follows for them is worked out once for
+the mapping and added to each row, without a shuffle. Only the objects of their
+triples are grouped. No other triple has a frame or reading of these mappings
+as its object.
 """
 
 from __future__ import annotations
@@ -12,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from canlens.functions import rdf
+from canlens.operators.graph import Many, Mapping, union_all
 
 
 def subclass_closure(subclass_triples: DataFrame) -> DataFrame:
@@ -43,7 +49,8 @@ def subclass_closure(subclass_triples: DataFrame) -> DataFrame:
         frontier = step
 
 
-def _stated_types(graph_types: DataFrame) -> DataFrame:
+def stated_types(graph_types: DataFrame) -> DataFrame:
+    """(s, cls) of the type triples."""
     return graph_types.where((F.col("p") == rdf.RDF_TYPE) & F.col("o_type").isNull()).select(
         "s", F.col("o").alias("cls")
     )
@@ -56,24 +63,63 @@ def _only_new(stated: DataFrame, inferred: DataFrame) -> DataFrame:
         both.groupBy("s", "cls")
         .agg(F.max("stated").alias("stated"))
         .where(F.col("stated") == 0)
-        .select("s", F.lit(rdf.RDF_TYPE).alias("p"), F.col("cls").alias("o"), F.lit(None).cast("string").alias("o_type"))
+        .transform(_type_triples)
     )
 
 
 def subclass_types(graph_types: DataFrame, closure: DataFrame) -> DataFrame:
     """(s, ancestor) for every stated type of s and each of its ancestors."""
-    stated = _stated_types(graph_types)
+    stated = stated_types(graph_types)
     return stated.join(F.broadcast(closure), stated["cls"] == closure["class_iri"]).select(
         "s", F.col("ancestor_iri").alias("cls")
     )
 
 
-def infer_subclass_types(graph_types: DataFrame, closure: DataFrame) -> DataFrame:
+def _by_key(axioms: DataFrame, key: str, value: str) -> dict[str, list[str]]:
+    """An axiom table as a dictionary. Only tables of the ontology's size."""
+    grouped = axioms.groupBy(key).agg(F.array_sort(F.collect_set(value)))
+    return {k: values for k, values in grouped.collect()}
+
+
+def _present(term: Column | Many) -> Column:
+    """Whether a row of a mapping has a triple with this term."""
+    if isinstance(term, Many):
+        return F.exists(term.col, lambda t: t["o"].isNotNull())
+    return term["o"].isNotNull()
+
+
+def _type_triples(types: DataFrame) -> DataFrame:
+    return types.select("s", F.lit(rdf.RDF_TYPE).alias("p"), F.col("cls").alias("o"), F.lit(None).cast("string").alias("o_type"))
+
+
+def _row_types(mapping: Mapping, always: set[str], domains: dict[str, list[str]]) -> DataFrame | None:
+    """(s, cls) for each row of a mapping: the classes all rows have, and those
+    that its predicates imply. None if there are no classes to add."""
+    none = F.array().cast("array<string>")
+    sets = [F.array(*[F.lit(c) for c in sorted(always)])] if always else []
+    for p, term in mapping.terms:
+        implied = [c for c in domains.get(p, []) if c not in always]
+        if implied:
+            sets.append(F.when(_present(term), F.array(*[F.lit(c) for c in implied])).otherwise(none))
+    if not sets:
+        return None
+    rows = mapping.rows.select(mapping.subject.alias("s"), F.array_distinct(F.concat(*sets)).alias("classes"))
+    return rows.where("s is not null").select("s", F.explode("classes").alias("cls"))
+
+
+def infer_subclass_types(graph_types: DataFrame, closure: DataFrame, mappings: list[Mapping] = ()) -> DataFrame:
     """New type triples an individual gets from the class hierarchy.
 
-    `graph_types` needs only the graph's type triples (others are ignored).
+    `graph_types` needs only the graph's type triples (others are ignored),
+    without those of `mappings`.
     """
-    return _only_new(_stated_types(graph_types), subclass_types(graph_types, closure))
+    parts = [_only_new(stated_types(graph_types), subclass_types(graph_types, closure))]
+    ancestors = _by_key(closure, "class_iri", "ancestor_iri") if mappings else {}
+    for mapping in mappings:
+        types = _row_types(mapping, set(ancestors.get(mapping.cls, [])) - {mapping.cls}, {})
+        if types is not None:
+            parts.append(_type_triples(types))
+    return union_all(parts)
 
 
 def property_axioms(ontology: DataFrame) -> DataFrame:
@@ -99,9 +145,36 @@ def property_types(graph: DataFrame, axioms: DataFrame) -> DataFrame:
     return joined.select(typed.alias("s"), "cls").where(F.col("s").isNotNull())
 
 
-def infer_property_types(graph: DataFrame, axioms: DataFrame) -> DataFrame:
-    """New type triples from domain and range axioms."""
-    return _only_new(_stated_types(graph), property_types(graph, axioms))
+def object_types(mapping: Mapping, axioms: DataFrame) -> DataFrame:
+    """(object, class) implied by the ranges of a mapping's predicates."""
+    return property_types(mapping.triples([p for p, _ in mapping.terms]), axioms.where("kind = 'range'"))
+
+
+def infer_property_types(graph: DataFrame, axioms: DataFrame, mappings: list[Mapping] = ()) -> DataFrame:
+    """New type triples from domain and range axioms; `graph` is without the
+    triples of `mappings`."""
+    implied = union_all([property_types(graph, axioms), *(object_types(m, axioms) for m in mappings)])
+    parts = [_only_new(stated_types(graph), implied)]
+    domains = _by_key(axioms.where("kind = 'domain'"), "prop", "cls") if mappings else {}
+    for mapping in mappings:
+        unstated = {p: [c for c in classes if c != mapping.cls] for p, classes in domains.items()}
+        types = _row_types(mapping, set(), unstated)
+        if types is not None:
+            parts.append(_type_triples(types))
+    return union_all(parts)
+
+
+def types_with_conflicts(
+    mapping: Mapping, closure: DataFrame, axioms: DataFrame, pairs: DataFrame
+) -> DataFrame | None:
+    """All types of a mapping's rows, stated and inferred, if the classes that
+    its rows can have include a disjoint pair; else None, and no row is read."""
+    always = {mapping.cls, *_by_key(closure, "class_iri", "ancestor_iri").get(mapping.cls, [])}
+    domains = _by_key(axioms.where("kind = 'domain'"), "prop", "cls")
+    possible = always.union(*(domains.get(p, []) for p, _ in mapping.terms))
+    if any(a in possible and possible.intersection(others) for a, others in _by_key(pairs, "a", "b").items()):
+        return _row_types(mapping, always, domains)
+    return None
 
 
 def disjoint_pairs(ontology: DataFrame) -> DataFrame:
@@ -136,20 +209,30 @@ def disjointness_violations(all_types: DataFrame, pairs: DataFrame) -> DataFrame
     )
 
 
-def properties_of_class(graph: DataFrame) -> DataFrame:
+def properties_of_class(graph: DataFrame, mappings: list[Mapping] = ()) -> DataFrame:
     """For each class used as a type, the predicates its individuals use and
-    how many distinct individuals use each.
+    how many distinct individuals use each. `graph` is without the triples of
+    `mappings`.
 
     One pass groups the graph by subject into its set of classes and its set
     of predicates (both bounded by the vocabulary); their pairs are counted.
+    A mapping's rows are counted per predicate, merged from all tasks.
     """
     per_s = graph.groupBy("s").agg(
         F.collect_set(F.when((F.col("p") == rdf.RDF_TYPE) & F.col("o_type").isNull(), F.col("o"))).alias("classes"),
         F.collect_set("p").alias("props"),
     )
-    return (
+    parts = [
         per_s.select(F.explode("classes").alias("class_iri"), "props")
         .select("class_iri", F.explode("props").alias("property"))
         .groupBy("class_iri", "property")
         .agg(F.count(F.lit(1)).alias("n_subjects"))
-    )
+    ]
+    for mapping in mappings:
+        used = {rdf.RDF_TYPE: F.lit(True)} | {p: _present(term) for p, term in mapping.terms}
+        counts = mapping.rows.where(mapping.subject.isNotNull()).agg(
+            *[F.count_if(there).alias(f"n_{k}") for k, there in enumerate(used.values())]
+        )
+        each = F.array(*[F.struct(F.lit(p).alias("property"), F.col(f"n_{k}").alias("n_subjects")) for k, p in enumerate(used)])
+        parts.append(counts.select(F.lit(mapping.cls).alias("class_iri"), F.inline(each)).where("n_subjects > 0"))
+    return union_all(parts).groupBy("class_iri", "property").agg(F.sum("n_subjects").alias("n_subjects"))

@@ -108,13 +108,21 @@ class Fleet:
         unique, as long as no dictionary defines a frame ID twice; the flag
         says whether the triples still need a distinct of their own. The
         check reads only the small cached dictionary table.
+
+        A frame without a payload shares its IDs with one whose payload is
+        empty. The latter says more, so it stays.
         """
-        keys = ["sensor", "bus", "ts", "ide", "data"]
+        keys = ["sensor", "bus", "ts", "ide", "payload"]
         frames = (
-            self.typed()
+            frames_src.named_frames(self.frame_log)
+            .withColumn("payload", F.coalesce("data", F.lit("")))
             .repartition(self.fanout_partitions, *keys)
-            .dropDuplicates(keys)
-            .withColumns({"sensor_iri": rdf.individual(F.col("sensor")), "ts_lex": rdf.datetime_literal(F.col("ts"))})
+            .groupBy(*keys)
+            .agg(F.bool_or(F.col("data").isNotNull()).alias("given"))
+            .select("sensor", "bus", "ts", "ide", F.when(F.col("given"), F.col("payload")).alias("data"))
+        )
+        frames = frames_src.validated_frames(frames).withColumns(
+            {"sensor_iri": rdf.individual(F.col("sensor")), "ts_lex": rdf.datetime_literal(F.col("ts"))}
         )
         decoded = decode.decode_with_ids(frames, self.catalog, extra=("sensor_iri", "ts_lex"))
         # The suffix of a reading ID has only unreserved characters, so the
@@ -134,11 +142,8 @@ class Fleet:
         key = hashlib.md5(self.tables_dir.encode()).hexdigest()[:10]
         return output_dir(self.spark, job, key)
 
-    def graph_parts(self, only=None) -> list[DataFrame]:
-        """The mappings as three sets with disjoint subjects: the catalog and
-        ontology (small, deduplicated together), the frames, and the
-        readings. The two large sets come out distinct without a shuffle of
-        their triples."""
+    def shared_triples(self, only=None) -> DataFrame:
+        """Catalog and ontology: small tables that describe the same individuals."""
         cat = self.catalog
         small = [
             graph.triples_nodes(cat.nodes, only, dedup=False),
@@ -150,17 +155,24 @@ class Fleet:
         ]
         if only is None or rdf.RDFS_SUBCLASS in set(only):
             small.insert(0, graph.triples_subclasses(self.ontology))
+        return graph.knowledge_graph(small)
+
+    def graph_mappings(self, only=None) -> tuple[DataFrame, list[graph.Mapping]]:
+        """The graph in two kinds: the triples of individuals that several rows
+        describe, and the mappings whose rows are one individual each. Their
+        subjects are disjoint, and the mappings' triples come out distinct
+        without a shuffle of their own."""
+        small = self.shared_triples(only)
+        frames = graph.frame_mapping(self.frame_log, self.fanout_partitions)
         obs, shared_ids = self.graph_observations()
-        readings = graph.triples_observations(obs, only, dedup=shared_ids)
-        frames = graph.triples_frames(self.frame_log, only, partitions=self.fanout_partitions)
-        return [graph.knowledge_graph(small), frames, readings]
-
-    def knowledge_graph(self) -> DataFrame:
-        return graph.union_all(self.graph_parts())
+        readings = graph.observation_mapping(obs)
+        if shared_ids:
+            return graph.union_all([small, readings.triples(only).distinct()]), [frames]
+        return small, [frames, readings]
 
-    def graph_types(self) -> DataFrame:
-        """Only the type triples of the graph, generated without the rest."""
-        return graph.union_all(self.graph_parts(only=[rdf.RDF_TYPE]))
+    def knowledge_graph(self, only=None) -> DataFrame:
+        small, mappings = self.graph_mappings(only)
+        return graph.union_all([small, *(m.triples(only) for m in mappings)])
 
     @cached_property
     def closure(self) -> DataFrame:
@@ -429,7 +441,7 @@ def match_triples(
     """Answers a graph question given as triple patterns; by default, the
     readings of a temperature with their frames and buses."""
     fleet = Fleet(spark, tables_dir)
-    return graph.match_triples(lambda p: graph.union_all(fleet.graph_parts(only=p and [p])), list(patterns))
+    return graph.match_triples(lambda p: fleet.knowledge_graph(only=p and [p]), list(patterns))
 
 
 def properties_of(
@@ -445,8 +457,9 @@ def export_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the graph and its ontology as N-Triples text for other graph
     tools, and returns the lines."""
     fleet = Fleet(spark, tables_dir)
-    small, *large = fleet.graph_parts()
-    lines = graph.ntriples(graph.union_all([graph.knowledge_graph([small, fleet.ontology]), *large]))
+    small, mappings = fleet.graph_mappings()
+    small = graph.knowledge_graph([small, fleet.ontology])
+    lines = graph.ntriples(graph.union_all([small, *(m.triples() for m in mappings)]))
     path = fleet.out("graph_text")
     lines.write.mode("overwrite").text(path)
     return spark.read.option("lineSep", "\n").text(path).select(F.col("value").alias("line"))
@@ -471,7 +484,8 @@ def triples_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def triples_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     obs, shared_ids = Fleet(spark, tables_dir).graph_observations()
-    return graph.triples_observations(obs, dedup=shared_ids)
+    triples = graph.observation_mapping(obs).triples()
+    return triples.distinct() if shared_ids else triples
 
 
 def triples_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -500,28 +514,36 @@ def subclass_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_subclass_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     fleet = Fleet(spark, tables_dir)
-    return inference.infer_subclass_types(fleet.graph_types(), fleet.closure)
+    types, mappings = fleet.graph_mappings(only=[rdf.RDF_TYPE])
+    return inference.infer_subclass_types(types, fleet.closure, mappings)
 
 
 def infer_property_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     fleet = Fleet(spark, tables_dir)
-    return inference.infer_property_types(fleet.knowledge_graph(), inference.property_axioms(fleet.ontology))
+    triples, mappings = fleet.graph_mappings()
+    return inference.infer_property_types(triples, inference.property_axioms(fleet.ontology), mappings)
 
 
 def disjointness_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stated, subclass-inferred and property-inferred types, checked
     against the disjointness axioms."""
     fleet = Fleet(spark, tables_dir)
-    types = fleet.graph_types()
-    stated = types.where(F.col("o_type").isNull()).select("s", F.col("o").alias("cls"))
-    by_subclass = inference.subclass_types(types, fleet.closure)
-    by_property = inference.property_types(fleet.knowledge_graph(), inference.property_axioms(fleet.ontology))
-    all_types = stated.unionByName(by_subclass).unionByName(by_property)
-    return inference.disjointness_violations(all_types, inference.disjoint_pairs(fleet.ontology))
+    triples, mappings = fleet.graph_mappings()
+    closure, axioms = fleet.closure, inference.property_axioms(fleet.ontology)
+    pairs = inference.disjoint_pairs(fleet.ontology)
+    types = [
+        inference.stated_types(triples),
+        inference.subclass_types(triples, closure),
+        inference.property_types(triples, axioms),
+        *(inference.object_types(m, axioms) for m in mappings),
+    ]
+    rows = [inference.types_with_conflicts(m, closure, axioms, pairs) for m in mappings]
+    all_types = graph.union_all([*types, *(r for r in rows if r is not None)])
+    return inference.disjointness_violations(all_types, pairs)
 
 
 def properties_of_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return inference.properties_of_class(Fleet(spark, tables_dir).knowledge_graph())
+    return inference.properties_of_class(*Fleet(spark, tables_dir).graph_mappings())
 
 
 # --- diagnostic questions -------------------------------------------------

@@ -40,26 +40,38 @@ def scan_frame_logs(spark: SparkSession, path_glob: str) -> DataFrame:
     )
 
 
+def named_frames(frame_log: DataFrame) -> DataFrame:
+    """Frames with the sensor that logged them, taken from their file's path."""
+    return frame_log.select(
+        "source_path",
+        fx.sensor_from_path(F.col("source_path")).alias("sensor"),
+        F.col("bus_channel").alias("bus"),
+        "ts",
+        "ide",
+        "data",
+    )
+
+
 def typed_frames(frame_log: DataFrame) -> DataFrame:
-    """Adds sensor, normalised ID and payload, frame ID, byte count and the
-    first failing check (NULL when the frame is valid)."""
+    """Frames with their sensor, typed and validated."""
+    return validated_frames(named_frames(frame_log))
+
+
+def validated_frames(frames: DataFrame) -> DataFrame:
+    """Adds normalised ID and payload, frame ID, byte count and the first
+    failing check (NULL when the frame is valid)."""
     ide_ok = fx.valid_id(F.col("ide"))
     data_ok = fx.valid_payload(F.col("data"))
     reason = (
         F.when(F.col("ts").isNull(), F.lit(REASONS[0]))
-        .when(F.col("bus_channel").isNull(), F.lit(REASONS[1]))
+        .when(F.col("bus").isNull(), F.lit(REASONS[1]))
         .when(~ide_ok, F.lit(REASONS[2]))
         .when(~data_ok, F.lit(REASONS[3]))
     )
-    return frame_log.select(
-        "source_path",
-        fx.sensor_from_path(F.col("source_path")).alias("sensor"),
-        F.col("bus_channel").alias("bus"),
-        "ts",
-        "ide",
+    return frames.select(
+        "*",
         F.when(ide_ok, F.upper("ide")).alias("ide_norm"),
         fx.hex_to_id(F.col("ide")).alias("frame_id"),
-        "data",
         F.when(data_ok, F.upper("data")).alias("data_norm"),
         F.when(data_ok, (F.length("data") / 2).cast("int")).alias("n_bytes"),
         reason.alias("reason"),
