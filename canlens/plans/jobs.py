@@ -263,6 +263,28 @@ def flatten_catalog_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sheet
 
 
+def scan_catalog_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the catalog and the class hierarchy as sheets that people can check,
+    load all of them back, and return each signal as the sheets describe it."""
+    fleet = Fleet(spark, tables_dir)
+    tables = {**fleet.catalog.tables(), "triples_subclasses": graph.triples_subclasses(fleet.ontology)}
+    paths = sinks.write_catalog_csv(tables, fleet.out("catalog_sheets"))
+    sheets = {name: sinks.scan_catalog_csv(spark, path, tables[name].schema) for name, path in paths.items()}
+    # Stored typed, so that a cell that does not fit its column fails here.
+    stored = sinks.write_tables(sheets, fleet.out("catalog_from_sheets"))
+    back = {name: spark.read.schema(tables[name].schema).parquet(path) for name, path in stored.items()}
+    messages = back["catalog_messages"].select("dbc", "message", "frame_id", "transmitters")
+    return (
+        back["catalog_signals"]
+        .join(back["catalog_encodings"], ["dbc", "message", "encoding"])
+        .join(messages, ["dbc", "message"])
+        .select(
+            "dbc", "message", "signal", "frame_id", "transmitters", "receivers", "encoding", "unit", "bit_start",
+            "bit_length", "signed", "byte_order", "multiplier", "value_offset", "min_value", "max_value",
+        )
+    )
+
+
 def ingest_frame_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type and validate every frame; store valid frames by day and the rest
     in quarantine; return both, read back."""

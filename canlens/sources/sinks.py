@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -72,41 +72,70 @@ def flat_table(df: DataFrame, delimiter: str = ", ") -> DataFrame:
     )
 
 
+# Options of sheets whose cells hold any text: a quote inside a cell is doubled.
+SHEET = {"header": True, "sep": ";", "quote": '"', "escape": '"'}
+SHEET_TIME = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Cells that would not survive as they are: empty, with outer white space, line
+# breaks or control characters, or taken for JSON.
+NOT_PLAIN = r'(?s)^$|^["\[\s]|\s$|.*\p{Cntrl}'
+
+# Other headings that a column of a sheet may have.
+HEADINGS = {"bit_length": ("bitLength", "bitLenght")}
+
+
+def _cell(name: str, kind: T.DataType) -> Column:
+    """A column as text for a sheet. Plain where it can be: `a`, or `a, b` for a
+    list; JSON where that would be read back differently. NULL is an empty cell."""
+    value = F.col(f"`{name}`")
+    if isinstance(kind, T.ArrayType):
+        odd = F.exists(value, lambda x: x.isNull() | x.rlike(NOT_PLAIN) | x.contains(","))
+        return F.when(odd | (F.size(value) == 0), F.to_json(value)).otherwise(F.array_join(value, ", "))
+    if isinstance(kind, T.StringType):
+        json = F.to_json(F.array(value))
+        return F.when(value.rlike(NOT_PLAIN), F.substring(json, F.lit(2), F.length(json) - 2)).otherwise(value)
+    if isinstance(kind, T.TimestampType):
+        return F.date_format(value, SHEET_TIME)
+    return value.cast("string")
+
+
+def _value(cell: Column, kind: T.DataType) -> Column:
+    """A sheet's cell as the value that `_cell` wrote."""
+    texts = "array<string>"
+    if isinstance(kind, T.ArrayType):
+        plain = F.transform(F.split(cell, ","), lambda x: F.trim(x))
+        return F.when(cell.startswith("["), F.from_json(cell, texts)).otherwise(plain)
+    if isinstance(kind, T.StringType):
+        json = F.from_json(F.concat(F.lit("["), cell, F.lit("]")), texts)
+        return F.when(cell.startswith('"'), json[0]).otherwise(cell)
+    if isinstance(kind, T.TimestampType):
+        return F.to_timestamp(cell, SHEET_TIME)
+    return cell.cast(kind)
+
+
 def write_catalog_csv(tables: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each catalog table flattened, `;`-separated with a header,
-    overwriting. Times are written with microseconds."""
+    """Write each catalog table as a `;`-separated sheet with a header,
+    overwriting, for people to check and `scan_catalog_csv` to read back."""
     paths = {}
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        (
-            flat_table(df)
-            .write.mode("overwrite")
-            .option("header", True)
-            .option("sep", ";")
-            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-            .csv(path)
-        )
+        cells = df.select(*[_cell(f.name, f.dataType).alias(f.name) for f in df.schema.fields])
+        cells.write.mode("overwrite").options(**SHEET).csv(path)
         paths[name] = path
     return paths
 
 
-def scan_catalog_csv(spark: SparkSession, path: str, schema, delimiter: str = ", ") -> DataFrame:
-    """Read a `;`-separated table with a header back into `schema`: every
-    column is read as text (so IDs keep their leading zeros), then cast, and
-    list columns are split again."""
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = spark.read.option("header", True).option("sep", ";").schema(text).csv(path)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name)
-        if isinstance(f.dataType, T.ArrayType):
-            c = F.when(c.isNull() | (c == ""), F.array().cast(f.dataType)).otherwise(F.split(c, delimiter))
-        elif isinstance(f.dataType, T.TimestampType):
-            c = F.to_timestamp(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-        elif not isinstance(f.dataType, T.StringType):
-            c = c.cast(f.dataType)
-        cols.append(c.alias(f.name))
-    return raw.select(*cols)
+def scan_catalog_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a sheet back into `schema`. Columns are found by their headings, in
+    any order; one that is missing is an error. Cells are read as text, so IDs
+    keep their leading zeros, and then typed."""
+    raw = spark.read.options(**SHEET).csv(path)
+    columns = []
+    for field in schema.fields:
+        names = [n for n in (field.name, *HEADINGS.get(field.name, ())) if n in raw.columns]
+        if not names:
+            raise ValueError(f"sheet {path} has no column {field.name}: {raw.columns}")
+        columns.append(_value(F.col(f"`{names[0]}`"), field.dataType).alias(field.name))
+    return raw.select(*columns)
 
 
 def append_catalog_table(df: DataFrame, path: str) -> None:
