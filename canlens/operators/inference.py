@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from canlens.functions import rdf
 from canlens.operators.graph import Many, Mapping, union_all
+from canlens.operators.joins import bounded_broadcast
 
 
 def subclass_closure(subclass_triples: DataFrame) -> DataFrame:
@@ -34,10 +35,10 @@ def subclass_closure(subclass_triples: DataFrame) -> DataFrame:
     closure = edges.select(
         F.col("child").alias("class_iri"), F.col("parent").alias("ancestor_iri"), F.lit(1).alias("depth")
     ).checkpoint()
-    frontier = closure
+    frontier, edges = closure, bounded_broadcast(edges)
     while True:
         step = (
-            frontier.join(F.broadcast(edges), frontier["ancestor_iri"] == edges["child"])
+            frontier.join(edges, frontier["ancestor_iri"] == edges["child"])
             .select("class_iri", F.col("parent").alias("ancestor_iri"), (F.col("depth") + 1).alias("depth"))
             .join(closure.select("class_iri", "ancestor_iri"), ["class_iri", "ancestor_iri"], "left_anti")
             .groupBy("class_iri", "ancestor_iri")
@@ -70,7 +71,7 @@ def _only_new(stated: DataFrame, inferred: DataFrame) -> DataFrame:
 def subclass_types(graph_types: DataFrame, closure: DataFrame) -> DataFrame:
     """(s, ancestor) for every stated type of s and each of its ancestors."""
     stated = stated_types(graph_types)
-    return stated.join(F.broadcast(closure), stated["cls"] == closure["class_iri"]).select(
+    return stated.join(bounded_broadcast(closure), stated["cls"] == closure["class_iri"]).select(
         "s", F.col("ancestor_iri").alias("cls")
     )
 
@@ -140,7 +141,7 @@ def property_axioms(ontology: DataFrame) -> DataFrame:
 def property_types(graph: DataFrame, axioms: DataFrame) -> DataFrame:
     """(individual, class) implied by the domain and range of each triple's
     predicate; ranges type only IRI objects."""
-    joined = graph.join(F.broadcast(axioms), graph["p"] == axioms["prop"])
+    joined = graph.join(bounded_broadcast(axioms), graph["p"] == axioms["prop"])
     typed = F.when(F.col("kind") == "domain", F.col("s")).when(F.col("o_type").isNull(), F.col("o"))
     return joined.select(typed.alias("s"), "cls").where(F.col("s").isNotNull())
 
@@ -194,7 +195,7 @@ def disjointness_violations(all_types: DataFrame, pairs: DataFrame) -> DataFrame
     """
     classes = pairs.select(F.col("a").alias("cls")).distinct()
     per_s = (
-        all_types.join(F.broadcast(classes), "cls", "left_semi")
+        all_types.join(bounded_broadcast(classes), "cls", "left_semi")
         .groupBy("s")
         .agg(F.collect_set("cls").alias("types"))
         .where(F.size("types") > 1)
@@ -202,7 +203,7 @@ def disjointness_violations(all_types: DataFrame, pairs: DataFrame) -> DataFrame
     ordered = pairs.where(F.col("a") < F.col("b"))
     return (
         per_s.select("s", "types", F.explode("types").alias("a"))
-        .join(F.broadcast(ordered), "a")
+        .join(bounded_broadcast(ordered), "a")
         .where(F.array_contains("types", F.col("b")))
         .select("s", F.col("a").alias("class_a"), F.col("b").alias("class_b"))
         .distinct()

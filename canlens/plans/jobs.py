@@ -39,9 +39,9 @@ class Fleet:
         ensure_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
-        # What an earlier job of this session cached of the small tables may be
-        # out of date by now.
-        for name in ("dbc_files", "deployments", "unit_maps", "log_files", "log_lines"):
+        # What an earlier job of this session cached of these tables may be out
+        # of date by now.
+        for name in ("dbc_files", "deployments", "unit_maps", "axiom_lines", "log_files", "log_lines", "frame_log"):
             spark.catalog.refreshByPath(table_path(tables_dir, name))
 
     def table(self, name: str) -> DataFrame:
@@ -290,12 +290,10 @@ def ingest_frame_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     in quarantine; return both, read back."""
     fleet = Fleet(spark, tables_dir)
     ingested = frames_src.ingest_frame_logs(fleet.frame_log, fleet.table("log_files"))
-    valid_path, quarantine_path = fleet.out("frames"), fleet.out("quarantine")
-    frames_src.write_ingested(ingested, valid_path, quarantine_path)
-    # The schema is given, since either table may be empty.
-    valid = spark.read.schema(ingested.schema).parquet(valid_path).select(*frames_src.INGEST_COLUMNS)
-    bad = spark.read.schema(ingested.schema).parquet(quarantine_path).select(*frames_src.INGEST_COLUMNS)
-    return valid.unionByName(bad)
+    path = fleet.out("frames")
+    frames_src.write_ingested(ingested, path)
+    # The schema is given, since the table may be empty.
+    return spark.read.schema(ingested.schema).parquet(path).select(*frames_src.INGEST_COLUMNS)
 
 
 def scan_frame_logs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from canlens.functions import rdf
 from canlens.operators import decode as dec
 from canlens.operators import graph
 from canlens.operators.catalog import Catalog
+from canlens.operators.joins import bounded_broadcast
 
 # --- messages and signals -------------------------------------------------
 
@@ -284,7 +285,7 @@ def above_window_mean(readings: DataFrame, start: datetime, end: datetime, facto
     keys = ["dbc", "message", "signal"]
     means = window.groupBy(*keys).agg(F.avg("value").alias("mean_value"))
     return (
-        window.join(F.broadcast(means), keys)
+        window.join(bounded_broadcast(means), keys)
         .where(F.col("value") > F.lit(factor) * F.col("mean_value"))
         .select("dbc", "message", "signal", "ts", "value", "mean_value")
         .orderBy("ts")

@@ -96,18 +96,18 @@ def ingest_frame_logs(frame_log: DataFrame, log_files: DataFrame) -> DataFrame:
     return with_file_ids(typed_frames(frame_log), log_files).select(*INGEST_COLUMNS)
 
 
-def write_ingested(ingested: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Valid frames go to a table partitioned by UTC day; rows with a reason
-    go to a quarantine table. Both are overwritten.
+def write_ingested(ingested: DataFrame, path: str) -> None:
+    """Writes two tables in one pass, overwriting: valid frames by UTC day below
+    `outcome=valid`, and those with a reason below `outcome=quarantined`.
 
-    Rows are sorted by day within each task, so a task writes one file per
-    day without a shuffle.
+    Rows are sorted by outcome and day within each task, so a task writes one
+    file for each without a shuffle.
     """
-    valid = ingested.where(F.col("reason").isNull()).withColumn("date", F.to_date("ts"))
+    outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     (
-        valid.sortWithinPartitions("date", "bus", "ts")
+        ingested.withColumns({"outcome": outcome, "date": F.to_date("ts")})
+        .sortWithinPartitions("outcome", "date", "bus", "ts")
         .write.mode("overwrite")
-        .partitionBy("date")
-        .parquet(valid_path)
+        .partitionBy("outcome", "date")
+        .parquet(path)
     )
-    ingested.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
