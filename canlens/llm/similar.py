@@ -18,6 +18,7 @@ The join is exact for its threshold (n-grams and whole sets are told apart by
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -58,21 +59,33 @@ class Parts:
             self.ranges.append((low, high, differ * 5 // 4 + 2, differ))
         return [(low, parts, differ) for low, high, parts, differ in self.ranges if low <= largest and high > n and differ]
 
+    def _sparse(self, low: int, parts: int, differ: int) -> bool:
+        """Whether the smallest sets of a range fill no more than `differ` parts on average."""
+        return parts * (1 - math.exp(-low * self.percent / 100 / parts)) <= differ
+
     def signatures(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the parts of a set (ascending, distinct), and for each how
-        many of its range a similar set must share."""
+        """Hashes of the parts of a set (distinct), and for each how many with
+        the same number a similar set must share.
+
+        At least parts - differ parts are equal. Either some of them hold
+        n-grams, then as many as the set's filled parts less `differ`, or all
+        are empty. Only a set with no more than `differ` filled parts can have
+        a partner of the second kind, which then is such a set too. Where so
+        few filled parts are common, all sets share empty parts instead.
+        """
         out, needs, mixed = [np.empty(0, np.uint64)], [np.empty(0, np.int32)], mix(grams)
         for low, parts, differ in self.splits(len(grams)):
             part = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             starts = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
             base = np.uint64(low) << np.uint64(32)
             own = mix(np.add.reduceat(mixed, starts) + mix(base + part[starts]))
-            need = len(starts) - differ
-            if need < 1:  # All shared parts may be empty ones.
-                empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part[starts])
-                own, need = np.concatenate([own, mix(base + empty)]), parts - differ
+            need, sparse = len(starts) - differ, self._sparse(low, parts, differ)
+            if need < 1 or sparse:
+                empty = mix(base + np.setdiff1d(np.arange(parts, dtype=np.uint64), part[starts]))
+                out.append(empty)
+                needs.append(np.full(len(empty), parts - differ, np.int32))
             out.append(own)
-            needs.append(np.full(len(own), need, np.int32))
+            needs.append(np.full(len(own), parts - differ if sparse else max(need, 1), np.int32))
         return np.concatenate(out), np.concatenate(needs)
 
 

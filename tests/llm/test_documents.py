@@ -63,6 +63,27 @@ def test_similar_documents(docs, texts, width, percent):
     assert [(got[d].n_shingles, got[d].component_id) for d in range(len(sets))] == [(len(s), root[d]) for d, s in enumerate(sets)]
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_sets_at_the_threshold_share_enough_parts(percent):
+    pick, parts = np.random.default_rng(5), similar.Parts(percent)
+    for _ in range(4000):
+        n = int(pick.integers(2, 60))
+        larger = np.unique(pick.integers(0, 2**64, n, np.uint64))
+        smaller = np.sort(pick.permutation(larger)[: -(-n * percent // 100)])
+        found = [list(zip(*(x.tolist() for x in parts.signatures(s)))) for s in (smaller, larger)]
+        both = {own for own, _ in found[0]} & {own for own, _ in found[1]}
+        for side in found:
+            shared = Counter(need for own, need in side if own in both)
+            assert len(smaller) == n or any(k >= need for need, k in shared.items())
+
+
+def test_short_near_copies_are_linked(spark):
+    # Five words make one n-gram, so these have four and five: exactly 80 %.
+    texts = [" ".join(f"{k}-{w}" for w in range(n)) for k in range(400) for n in (8, 9)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {d: r.component_id for d, r in by_id(similar.similar_documents(docs)).items()} == {d: d - d % 2 for d in range(800)}
+
+
 def test_similar_documents_without_keys(unkeyed, no_docs):
     rows = sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in similar.similar_documents(unkeyed, 3).collect())
     assert rows == [(0, 0, 0), (0, 0, 0), (0, 1, 1), (1, 1, 1), (1, 1, 1), (1, 1, 1)]
