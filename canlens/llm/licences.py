@@ -1,14 +1,18 @@
 """Finds licence statements in documents, and which licence they grant.
 
-A logistic regression over word unigrams and bigrams, trained on the notices
-below and on ordinary paragraphs, names the licence family of each paragraph or
-calls it unknown. How sure it must be is set on held-out ordinary paragraphs.
-A predicted family counts only if the paragraph also holds most of one of the
-family's notices.
+A paragraph is a run of lines with words; comment marks are no words. Where it
+resembles one of the notices below, that passage is cut out, else all of it is
+cut into pieces. A logistic regression over word unigrams and bigrams, trained
+on notices and ordinary pieces, names the licence family of each or calls it
+unknown. How sure it must be is set on the ordinary pieces of all documents. A
+predicted family counts only if the passage also holds most of one of its
+notices. Version and variant are read from the
+passage; if they are missing or not known, the family alone is named.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from typing import NamedTuple
 
@@ -20,7 +24,7 @@ from pyspark.sql import functions as F
 
 from canlens.llm.scratch import stored
 
-# Customary notices of each licence.
+# Customary notices of each family.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
@@ -28,45 +32,80 @@ NOTICES = {
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction",
     ],
-    "Apache-2.0": [
+    "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License.",
     ],
-    "GPL-3.0": [
+    "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
+        "Licensed under the GNU General Public License, version 2.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+        "This library is licensed under the GNU Lesser General Public License, version 3.",
+        "Licensed under the GNU Affero General Public License, version 3.",
     ],
-    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
-    "BSD-3-Clause": [
+    "BSD": [
         "Released under the BSD 3-Clause License.",
+        "Licensed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "MPL": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Licensed under the Mozilla Public License, version 2.0.",
     ],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0.",
+    ],
+    "ISC": [
+        "Released under the ISC License.",
+        "Licensed under the ISC license.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     ],
-    "CC-BY-NC-4.0": [
+    "BSL": ["Distributed under the Boost Software License, Version 1.0."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC": [
+        "Licensed under CC BY 4.0.",
+        "Licensed under CC BY-SA 4.0.",
         "Licensed under CC BY-NC 4.0.",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
     ],
     "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related rights to this work."],
 }
 FAMILIES = ["unknown", *NOTICES]
 
-# Ordinary paragraphs that the model is trained and calibrated on, at most.
-TRAINING_PARAGRAPHS = 3000
+# Words that tell a family's variants apart, and what they add to the name.
+CC_VARIANTS = {"NC": "nc|non ?commercial", "SA": "sa|share ?alike", "ND": "nd|no ?deriv(ative)?s"}
+VERSIONS = {
+    "Apache": ["1.0", "1.1", "2.0"],
+    "GPL": ["1.0", "2.0", "3.0"],
+    "LGPL": ["2.0", "2.1", "3.0"],
+    "AGPL": ["1.0", "3.0"],
+    "MPL": ["1.0", "1.1", "2.0"],
+    "EPL": ["1.0", "2.0"],
+    "BSL": ["1.0"],
+    "CC": ["1.0", "2.0", "2.5", "3.0", "4.0"],
+}
+VERSION = r"\b(?:version|v|licen[sc]e|by|attribution|nc|commercial|noncommercial|sa|alike|sharealike|nd|no ?deriv(?:ative)?s|[al]?gpl) ?v?([1-9])(?: ([0-9]))?\b"
+
+# Ordinary pieces that the model is trained on, and documents they come from, at most and on average.
+TRAINING_PIECES = 3000
+TRAINING_DOCUMENTS = 1000
 # Copies of each notice to train on, each without about a tenth of its words.
 VARIANTS = 40
 FEATURES = 1 << 12
-# The share of a notice's bigrams that a paragraph must hold.
+# Words of an ordinary piece.
+PIECE = 32
+# The share of a notice's bigrams that a passage must hold, and from which on its paragraph isn't ordinary.
 CONFIRMING_SHARE = 0.6
+RESEMBLING_SHARE = 0.3
 
 
 class LicenceModel(NamedTuple):
@@ -90,79 +129,171 @@ def notice_table(spark: SparkSession) -> DataFrame:
 
 
 def paragraphs_of(docs: DataFrame) -> DataFrame:
-    """doc_id, paragraph (from 0) and words of each line that has a word."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("paragraph", "text"))
-    return lines.select("doc_id", "paragraph", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
+    """doc_id and lines (each line's number from 0 and its words) of each run of
+    lines that have a word."""
+    lines = F.transform(F.split("text", "\n", -1), lambda text, k: F.struct(k.alias("line"), words_of(text).alias("words")))
+    lines = docs.select("doc_id", F.filter(lines, lambda x: F.size(x["words"]) > 0).alias("lines"))
+    follows = lambda x, k: F.coalesce(x["line"] == F.get("lines", k - 1)["line"] + 1, F.lit(False))
+    firsts = F.filter(F.transform("lines", lambda x, k: F.when(~follows(x, k), k)), lambda k: k.isNotNull())
+    end = lambda k: F.coalesce(F.get("firsts", k + 1), F.size("lines"))
+    runs = F.transform("firsts", lambda first, k: F.slice("lines", first + 1, end(k) - first))
+    return lines.select("doc_id", "lines", firsts.alias("firsts")).select("doc_id", F.explode(runs).alias("lines"))
+
+
+def _notices() -> tuple[Column, list[str], int, int]:
+    """All notices as a constant (family, length and bigrams), their bigrams,
+    the fewest of them that resemble a notice, and the longest window."""
+    rows, known, fewest, longest = [], set(), math.inf, 0
+    for family, notices in NOTICES.items():
+        for notice in notices:
+            words = re.findall(r"[a-z0-9]+", notice.lower())
+            own = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+            parts = {"family": F.lit(FAMILIES.index(family)), "length": F.lit(len(words)), "bigrams": F.array(*map(F.lit, own))}
+            rows.append(F.struct(*(c.alias(name) for name, c in parts.items())))
+            known.update(own)
+            fewest, longest = min(fewest, math.ceil(RESEMBLING_SHARE * len(own))), max(longest, _window(len(words)))
+    return F.array(*rows), sorted(known), fewest, longest
+
+
+def _window(length):
+    """Words in which a notice of so many words is looked for, as some may be added."""
+    return length + length / 4
+
+
+def passages_of(paragraphs: DataFrame) -> DataFrame:
+    """What to classify: doc_id, line, words, notice (its family) and share.
+
+    A passage that resembles a notice begins on `line`; of overlapping ones the
+    most similar counts. Other paragraphs give pieces without line and notice.
+    """
+    notices, known, fewest, longest = _notices()
+    texts = paragraphs.select("doc_id", "lines", F.flatten("lines.words").alias("words"))
+    texts = texts.select("*", bigrams(F.col("words")).alias("bigrams"))
+    places = F.filter(F.transform("bigrams", lambda b, k: F.when(b.isin(known), k)), lambda k: k.isNotNull())
+    texts = texts.select("*", places.alias("places"))
 
+    def compare(place: Column) -> Column:
+        def share(n: Column) -> Column:
+            def held(length: Column) -> Column:
+                return F.size(F.array_intersect(n["bigrams"], F.slice("bigrams", place + 1, length))) / F.size(n["bigrams"])
 
-def _with_features(df: DataFrame) -> DataFrame:
-    grams = df.withColumn("bigrams", bigrams(F.col("words"))).withColumn("grams", F.concat("words", "bigrams"))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams)
+            wide, exact = held(_window(n["length"]).cast("int")).alias("share"), held(n["length"] - 1).alias("exact")
+            return F.struct(wide, exact, n["length"].alias("length"), n["family"].alias("notice"), place.alias("place"))
+
+        return F.array_max(F.transform(notices, share))
+
+    dense = F.filter("places", lambda p, k: F.get("places", k + fewest - 1) - p < longest)
+    alike = F.filter(F.transform(dense, compare), lambda x: x["share"] >= RESEMBLING_SHARE)
+
+    def choose(chosen: Column, new: Column) -> Column:
+        last = F.get(chosen, F.size(chosen) - 1)
+        apart = last.isNull() | (new["place"] >= last["place"] + last["length"])
+        better = F.concat(F.slice(chosen, 1, F.greatest(F.size(chosen) - 1, F.lit(0))), F.array(new))
+        # Of places with the same share, a notice begins at the last one that needs the fewest words added.
+        closer = F.struct(new["share"], new["exact"]) >= F.struct(last["share"], last["exact"])
+        return F.when(apart, F.concat(chosen, F.array(new))).when(closer, better).otherwise(chosen)
 
+    none = F.array().cast("array<struct<share:double,exact:double,length:int,notice:int,place:int>>")
+    texts = texts.select("doc_id", "lines", "words", F.aggregate(alike, none, choose).alias("alike"))
 
-def _notice_bigrams(notice: str) -> Column:
-    """A notice's bigrams as a constant, cut into words as words_of does."""
-    words = re.findall(r"[a-z0-9]+", notice.lower())
-    return F.array(*(F.lit(f"{a} {b}") for a, b in zip(words, words[1:])))
+    def passage(x: Column) -> Column:
+        lines = F.flatten(F.transform("lines", lambda own: F.array_repeat(own["line"], F.size(own["words"]))))
+        words = F.slice("words", x["place"] + 1, _window(x["length"]).cast("int"))
+        return F.struct(F.get(lines, x["place"]).alias("line"), words.alias("words"), x["notice"].alias("notice"), x["share"].alias("share"))
 
+    def piece(start: Column) -> Column:
+        nothing = (F.lit(None).cast(kind).alias(name) for name, kind in (("notice", "int"), ("share", "double")))
+        return F.struct(F.lit(None).cast("int").alias("line"), F.slice("words", start, PIECE).alias("words"), *nothing)
 
-def _share(own: Column, notices: list[str]) -> Column:
-    """The largest share of a notice that the bigrams hold."""
-    shares = (F.size(F.array_intersect(n, own)) / F.size(F.array_distinct(n)) for n in map(_notice_bigrams, notices))
-    return F.array_max(F.array(*shares))
+    pieces = F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(PIECE)), piece)
+    found = F.when(F.size("alike") > 0, F.transform("alike", passage)).otherwise(pieces)
+    return texts.select("doc_id", F.explode(found).alias("p")).select("doc_id", "p.*")
+
+
+def _with_features(df: DataFrame) -> DataFrame:
+    grams = df.withColumn("grams", F.concat("words", bigrams(F.col("words"))))
+    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features").transform(grams)
 
 
 def training_rows(paragraphs: DataFrame) -> DataFrame:
     """family and words: notices without some of their words, and up to
-    TRAINING_PARAGRAPHS paragraphs that hold no notice."""
+    TRAINING_PIECES ordinary pieces."""
     notices = notice_table(paragraphs.sparkSession).withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))))
     kept = F.filter("words", lambda w, k: (F.col("v") == 0) | (F.pmod(F.xxhash64(w, k, F.col("v")), F.lit(10)) > 0))
-    sample = paragraphs.select("words").limit(TRAINING_PARAGRAPHS)
-    found = _share(bigrams(F.col("words")), [n for notices in NOTICES.values() for n in notices])
-    return notices.select("family", kept.alias("words")).union(sample.where(found < 0.3).select(F.lit(0), "words"))
+    ordinary = passages_of(paragraphs).where("notice is null").select(F.lit(0), "words")
+    return notices.select("family", kept.alias("words")).union(ordinary.limit(TRAINING_PIECES))
 
 
 def train(rows: DataFrame) -> LicenceModel:
-    """Fits the regression on four fifths of the rows. The threshold is what
-    only one in a thousand ordinary paragraphs of the last fifth exceeds."""
+    """Fits the regression; the threshold is the lowest that calibrate may set."""
     # A few thousand rows, in one partition so that an iteration is one short task.
-    rows = stored(rows.withColumn("fold", F.pmod(F.xxhash64("words"), F.lit(5))).coalesce(1), "licence-training")
-    rows = _with_features(rows)
-    fit = LogisticRegression(labelCol="family", maxIter=20, regParam=1e-3, family="multinomial").fit(rows.where("fold > 0"))
-    held_out = fit.transform(rows.where("fold = 0 and family = 0"))
-    doubt = held_out.select(F.percentile(1 - vector_to_array("probability")[0], F.lit(0.999))).first()[0]
-    return LicenceModel(fit, max(0.5, doubt or 0.0))
-
-
-def classify(paragraphs: DataFrame, model: LicenceModel) -> DataFrame:
-    """The paragraphs (doc_id, paragraph, words) that state a licence, with
-    licence, probability and notice_share."""
-    scored = model.regression.transform(_with_features(paragraphs)).where("prediction > 0")
+    rows = _with_features(stored(rows.coalesce(1), "licence-training"))
+    return LicenceModel(LogisticRegression(labelCol="family", maxIter=20, regParam=1e-3, family="multinomial").fit(rows), 0.5)
+
+
+def score(passages: DataFrame, model: LicenceModel) -> DataFrame:
+    """The passages with family, known (how surely it is a licence) and probability."""
     chances = vector_to_array("probability")
-    scored = scored.select(
+    scored = model.regression.transform(_with_features(passages)).withColumn("chances", chances)
+    text = F.when(F.col("notice").isNotNull(), F.array_join("words", " "))
+    return scored.select(
         "doc_id",
-        "paragraph",
+        "line",
+        "notice",
+        "share",
+        text.alias("text"),
         F.col("prediction").cast("int").alias("family"),
-        (1 - chances[0]).alias("known"),
-        F.array_max(chances).alias("probability"),
-        "bigrams",
-    ).where(F.col("known") >= model.threshold)
-    names = F.array(*(F.lit(f) for f in FAMILIES))
-    share = F.lit(0.0)
-    for k, family in enumerate(NOTICES, 1):
-        share = F.when(F.col("family") == k, _share(F.col("bigrams"), NOTICES[family])).otherwise(share)
-    return scored.select("doc_id", "paragraph", names[F.col("family")].alias("licence"), "probability", share.alias("notice_share")).where(
-        F.col("notice_share") >= CONFIRMING_SHARE
+        (1 - F.col("chances")[0]).alias("known"),
+        F.array_max("chances").alias("probability"),
     )
 
 
+def calibrate(model: LicenceModel, scored: DataFrame) -> LicenceModel:
+    """Sets the threshold to what one in a thousand ordinary pieces exceeds."""
+    doubt = scored.where("notice is null").agg(F.percentile_approx("known", 0.999, 100_000)).first()[0]
+    return model._replace(threshold=max(model.threshold, doubt or 0.0))
+
+
+def _holds(words: str) -> Column:
+    return F.col("text").rlike(rf"\b({words})\b")
+
+
+def _licence(family: str) -> Column:
+    """The name of the licence that a passage of the family states."""
+    name, versions = F.lit(family), VERSIONS.get(family, [])
+    if family == "BSD":
+        clauses = F.regexp_extract("text", r"\b([0-4]) clause\b", 1)
+        return F.when(clauses != "", F.concat(name, F.lit("-"), clauses, F.lit("-Clause"))).otherwise(name)
+    major, minor = (F.regexp_extract("text", VERSION, k) for k in (1, 2))
+    version = F.concat(major, F.lit("."), F.when(minor == "", "0").otherwise(minor))
+    known = version.isin(versions)
+    if family == "GPL":
+        name = F.when(_holds("affero|agpl"), "AGPL").when(_holds("lesser|library general|lgpl"), "LGPL").otherwise(name)
+        known = F.when(name == "AGPL", version.isin(VERSIONS["AGPL"])).when(name == "LGPL", version.isin(VERSIONS["LGPL"])).otherwise(known)
+    if family == "CC":
+        variants = (F.when(_holds(words), f"-{v}").otherwise("") for v, words in CC_VARIANTS.items())
+        name = F.concat(F.lit("CC-BY"), *variants)
+    return F.when(known, F.concat(name, F.lit("-"), version)).otherwise(name) if versions else name
+
+
+def statements(scored: DataFrame, model: LicenceModel) -> DataFrame:
+    """The passages that state a licence, with its name."""
+    sure = scored.where((F.col("share") >= CONFIRMING_SHARE) & (F.col("family") == F.col("notice")) & (F.col("known") >= model.threshold))
+    licence = F.lit(None).cast("string")
+    for k, family in enumerate(NOTICES, 1):
+        licence = F.when((F.col("family") == k), _licence(family)).otherwise(licence)
+    named = sure.withColumn("licence", licence).where("licence is not null")
+    return named.select("doc_id", F.col("line").alias("paragraph"), "licence", "probability", F.col("share").alias("notice_share"))
+
+
 def find_licences(docs: DataFrame) -> DataFrame:
-    """Each line of docs that states a licence: doc_id, paragraph (the line's
-    number from 0), licence, probability and notice_share.
+    """Each statement of a licence in docs: doc_id, paragraph (the number, from
+    0, of the line it begins on), licence, probability and notice_share.
 
     Null and empty texts state none, repeated rows each give their rows, doc_id
     may be null, and other columns are left out. The model is trained anew on
     paragraphs of docs; without any, it knows only the notices.
     """
-    paragraphs = paragraphs_of(docs)
-    return classify(paragraphs, train(training_rows(paragraphs)))
+    model = train(training_rows(paragraphs_of(docs.limit(TRAINING_DOCUMENTS))))
+    scored = stored(score(passages_of(paragraphs_of(docs)), model), "licence-scores")
+    return statements(scored, calibrate(model, scored.limit(TRAINING_PIECES)))

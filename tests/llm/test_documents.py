@@ -225,6 +225,29 @@ def test_licences(spark, docs, no_docs):
     assert next(r.paragraph for r in found if r.doc_id == 1001) == 1
 
 
+WRAPPED = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell""",
+    "BSD": """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#""",
+    "GPL-3.0": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.""",
+}
+
+
+def test_wrapped_notices(spark, docs):
+    # Made-up files: a heading, a blank line, prose and, on line 3, the notice.
+    rows = [(2000 + k, f"Heading\n\nA line about what this file does\n{n}\nand more words") for k, n in enumerate(WRAPPED.values())]
+    both = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = {(r.doc_id, r.paragraph, r.licence) for r in licences.find_licences(both).collect()}
+    assert found == {(2000 + k, 3, name) for k, name in enumerate(WRAPPED)}
+
+
 def test_held_out_notices_are_recognised(docs):
     from pyspark.sql import functions as F
 
