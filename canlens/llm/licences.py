@@ -217,11 +217,18 @@ def _with_features(df: DataFrame) -> DataFrame:
 
 def training_rows(paragraphs: DataFrame) -> DataFrame:
     """family and words: notices without some of their words, and up to
-    TRAINING_PIECES ordinary pieces."""
+    TRAINING_PIECES ordinary pieces, chosen by hash."""
     notices = notice_table(paragraphs.sparkSession).withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))))
     kept = F.filter("words", lambda w, k: (F.col("v") == 0) | (F.pmod(F.xxhash64(w, k, F.col("v")), F.lit(10)) > 0))
     ordinary = passages_of(paragraphs).where("notice is null").select(F.lit(0), "words")
-    return notices.select("family", kept.alias("words")).union(ordinary.limit(TRAINING_PIECES))
+    return notices.select("family", kept.alias("words")).union(ordinary.orderBy(F.xxhash64("words")).limit(TRAINING_PIECES))
+
+
+def sample_of(docs: DataFrame) -> DataFrame:
+    """About TRAINING_DOCUMENTS different texts, chosen by hash from all of docs."""
+    share = min(1.0, TRAINING_DOCUMENTS / max(1, docs.count()))
+    texts = docs.where(F.xxhash64("text") <= F.lit(min(2**63 - 1, int(2**64 * share) - 2**63)))
+    return texts.select("text").distinct().select(F.lit(None).alias("doc_id"), "text")
 
 
 def train(rows: DataFrame) -> LicenceModel:
@@ -294,6 +301,6 @@ def find_licences(docs: DataFrame) -> DataFrame:
     may be null, and other columns are left out. The model is trained anew on
     paragraphs of docs; without any, it knows only the notices.
     """
-    model = train(training_rows(paragraphs_of(docs.limit(TRAINING_DOCUMENTS))))
+    model = train(training_rows(paragraphs_of(sample_of(docs))))
     scored = stored(score(passages_of(paragraphs_of(docs)), model), "licence-scores")
-    return statements(scored, calibrate(model, scored.limit(TRAINING_PIECES)))
+    return statements(scored, calibrate(model, scored))

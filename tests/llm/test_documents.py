@@ -248,6 +248,17 @@ def test_wrapped_notices(spark, docs):
     assert found == {(2000 + k, 3, name) for k, name in enumerate(WRAPPED)}
 
 
+def test_the_whole_table_sets_the_cut_off(spark):
+    from pyspark.sql import functions as F
+
+    many = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    chosen = sorted(int(r.text.split()[1]) for r in licences.sample_of(many).collect())
+    assert 800 < len(chosen) < 1200 and chosen[0] < 500 and chosen[-1] > 19_500
+    scored = lambda doubtful: spark.range(10_000).select(F.lit(None).alias("notice"), F.when(F.col("id") < doubtful, 0.9).otherwise(0.1).alias("known"))
+    model = licences.LicenceModel(None, 0.5)
+    assert [licences.calibrate(model, scored(n)).threshold for n in (2, 100)] == [0.5, 0.9]
+
+
 def test_held_out_notices_are_recognised(docs):
     from pyspark.sql import functions as F
 
