@@ -6,7 +6,7 @@ cut into pieces. A logistic regression over word unigrams and bigrams, trained
 on notices and ordinary pieces, names the licence family of each or calls it
 unknown. How sure it must be is set on the ordinary pieces of all documents. A
 predicted family counts only if the passage also holds most of one of its
-notices. Version and variant are read from the
+notices and the family's own words. Version and variant are read from the
 passage; if they are missing or not known, the family alone is named.
 """
 
@@ -81,6 +81,20 @@ NOTICES = {
 }
 FAMILIES = ["unknown", *NOTICES]
 
+# What only a family's statements say, after words_of and joined by spaces.
+OWN_WORDS = {
+    "MIT": "mit|any person obtaining|deal in the software",
+    "Apache": "apache",
+    "GPL": "general public licen[sc]e|[al]?gpl",
+    "BSD": "bsd|redistribution and use|source and binary forms",
+    "MPL": "mozilla|mpl",
+    "EPL": "eclipse|epl",
+    "ISC": "isc|with or without fee",
+    "BSL": "boost",
+    "Unlicense": "unencumbered|public domain",
+    "CC": "(cc|creative commons) (by|attribution)",
+    "CC0-1.0": "waived",
+}
 # Words that tell a family's variants apart, and what they add to the name.
 CC_VARIANTS = {"NC": "nc|non ?commercial", "SA": "sa|share ?alike", "ND": "nd|no ?deriv(ative)?s"}
 VERSIONS = {
@@ -288,7 +302,7 @@ def statements(scored: DataFrame, model: LicenceModel) -> DataFrame:
     sure = scored.where((F.col("share") >= CONFIRMING_SHARE) & (F.col("family") == F.col("notice")) & (F.col("known") >= model.threshold))
     licence = F.lit(None).cast("string")
     for k, family in enumerate(NOTICES, 1):
-        licence = F.when((F.col("family") == k), _licence(family)).otherwise(licence)
+        licence = F.when((F.col("family") == k) & _holds(OWN_WORDS[family]), _licence(family)).otherwise(licence)
     named = sure.withColumn("licence", licence).where("licence is not null")
     return named.select("doc_id", F.col("line").alias("paragraph"), "licence", "probability", F.col("share").alias("notice_share"))
 

@@ -248,6 +248,24 @@ def test_wrapped_notices(spark, docs):
     assert found == {(2000 + k, 3, name) for k, name in enumerate(WRAPPED)}
 
 
+def test_versions_and_variants_are_told_apart(spark, docs):
+    gpl = " ".join(WRAPPED["GPL-3.0"].replace("*", "").split())
+    stated = {
+        gpl.replace("version 3", "version 2"): "GPL-2.0",
+        gpl.replace("General", "Lesser General").replace("version 3", "version 2.1"): "LGPL-2.1",
+        gpl.replace("version 3", "version 7"): "GPL",
+        "Licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "Licensed under CC BY 3.0": "CC-BY-3.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        "Licensed under the Mozilla Public License, version 2.0": "MPL-2.0",
+        "Licensed under the Foo License, Version 2.0": None,
+        "This work is licensed under the GNU Free Documentation License, version 1.3": None,
+    }
+    rows = spark.createDataFrame([(3000 + k, text) for k, text in enumerate(stated)], "doc_id long, text string")
+    found = licences.find_licences(docs.select("doc_id", "text").union(rows)).collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(3000 + k, name) for k, name in enumerate(stated.values()) if name}
+
+
 def test_the_whole_table_sets_the_cut_off(spark):
     from pyspark.sql import functions as F
 
