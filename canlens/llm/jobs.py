@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canlens.llm import bpe, decontaminate, licences, lines, quality, secrets, similar, token_files
+from canlens.llm import bpe, decontaminate, licences, lines, near_vectors, quality, secrets, similar, token_files, whitening
 from canlens.llm.scratch import new_folder
 from canlens.sources.tables import table_path
 
@@ -69,3 +69,15 @@ def find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence statements in all documents."""
     return licences.find_licences(read_corpus(spark, tables_dir, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All embeddings along their eight strongest components, at unit variance.
+    A deviation that no long holds is null."""
+    whitened = whitening.whiten(read_corpus(spark, tables_dir, "embeddings"))
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups embeddings of one label that point almost the same way."""
+    return near_vectors.near_vectors(read_corpus(spark, tables_dir, "embeddings"))
