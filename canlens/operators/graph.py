@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canlens.functions import rdf
@@ -84,6 +84,12 @@ def _lit(p: str, lexical: Column, xsd: str) -> tuple[str, Column]:
     return (p, rdf.term(p, lexical, xsd))
 
 
+def frame_subject(ide: Column, ts_lex: Column, data: Column) -> Column:
+    """The IRI of a logged frame in the graph, its parts percent-encoded."""
+    parts = [rdf.percent_encode(part) for part in (ide, ts_lex, data)]
+    return F.concat(F.lit(dec.FRAME_IRI_PREFIX), parts[0], F.lit("/"), parts[1], F.lit("/"), parts[2])
+
+
 def frame_mapping(frame_log: DataFrame, partitions: int | None = None) -> Mapping:
     """Logged frames: type, bus, time, payload and hex ID. Rows without an
     ID, time or payload have no IRI and give nothing.
@@ -102,12 +108,7 @@ def frame_mapping(frame_log: DataFrame, partitions: int | None = None) -> Mappin
         .agg(F.collect_set("bus_channel").alias("buses"))
     )
     ts_lex = rdf.datetime_literal(F.col("ts"))
-    subject = F.concat(
-        F.lit(dec.FRAME_IRI_PREFIX),
-        rdf.percent_encode(F.col("ide")), F.lit("/"),
-        rdf.percent_encode(ts_lex), F.lit("/"),
-        rdf.percent_encode(F.col("data")),
-    )
+    subject = frame_subject(F.col("ide"), ts_lex, F.col("data"))
     terms = [
         _iris(rdf.DBC + "observedOn", F.col("buses")),
         _lit(rdf.SOSA + "resultTime", ts_lex, rdf.XSD_DATETIME),
@@ -162,7 +163,7 @@ def observation_mapping(observations: DataFrame) -> Mapping:
 
     ts_lex = given("ts_lex", rdf.datetime_literal(F.col("ts")))
     terms = [
-        (rdf.DBC + "decodedFrom", rdf.term(rdf.DBC + "decodedFrom", F.col("frame_iri"))),
+        (rdf.DBC + "decodedFrom", rdf.term(rdf.DBC + "decodedFrom", given("graph_frame_iri", frame_subject(F.col("ide"), ts_lex, F.col("data"))))),
         _lit(rdf.SOSA + "hasSimpleResult", rdf.double_literal(F.col("value")), rdf.XSD_DOUBLE),
         (rdf.SOSA + "madeBySensor", rdf.term(rdf.SOSA + "madeBySensor", given("sensor_iri", rdf.individual(F.col("sensor"))))),
         (rdf.SOSA + "observedProperty", rdf.term(rdf.SOSA + "observedProperty", given("signal_iri", rdf.individual(F.col("signal"))))),
@@ -270,6 +271,24 @@ def match_triples(
     return solved.select(*[F.col(f"`{n}`.text").alias(n[1:]) for n in names]).distinct()
 
 
+def store_graph(triples: DataFrame, path: str) -> None:
+    """Stores the graph with a folder for each property, sorted by subject within
+    its files, so that questions read only the properties and subjects they name."""
+    triples.sortWithinPartitions("p", "s").write.mode("overwrite").partitionBy("p").parquet(path)
+
+
+def read_graph(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(", ".join(f"{c} string" for c in TRIPLE_COLUMNS)).parquet(path).select(*TRIPLE_COLUMNS)
+
+
+def property_counts(triples: DataFrame) -> DataFrame:
+    """Triples, distinct subjects and distinct objects of each property."""
+    objects = F.struct("o", F.coalesce("o_type", F.lit("")))
+    return triples.groupBy(F.col("p").alias("property")).agg(
+        F.count("*").alias("n_triples"), F.countDistinct("s").alias("n_subjects"), F.countDistinct(objects).alias("n_objects")
+    )
+
+
 def properties_of(triples: DataFrame, names: list[str]) -> DataFrame:
     """All properties and values of the individuals with these names. The filter
     on subjects reaches the mappings, before any triple is made."""

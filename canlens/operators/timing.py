@@ -1,5 +1,5 @@
 """Reports on time: missing cycles, frames out of order, how long states
-lasted, and signals side by side on a time grid."""
+lasted, signals side by side on a time grid, and which follows which."""
 
 from __future__ import annotations
 
@@ -123,3 +123,42 @@ def align_signals(
         F.timestamp_micros("start").alias("step_start"),
         *[F.when(F.col(f"known_{k}.us") >= oldest, F.col(f"known_{k}.value")).alias(s) for k, s in enumerate(signals)],
     )
+
+
+def lagged_correlation(readings: DataFrame, signals: list[str], step: timedelta = timedelta(minutes=1), max_lag: int = 30) -> DataFrame:
+    """How closely one signal (follower) follows another (leader) after each
+    number of steps, by sensor.
+
+    Readings are first reduced to the newest value of each signal and step. Each
+    step then meets the later ones by an equi-join, and the sums behind a
+    correlation combine in each task.
+    """
+    width = _micros(step)
+    newest = [F.max(F.when(F.col("signal") == s, F.struct("ts", "value")))["value"].alias(f"value_{k}") for k, s in enumerate(signals)]
+    steps = (
+        readings.where(F.col("signal").isin(signals))
+        .groupBy("sensor", F.floor(F.unix_micros("ts") / width).alias("step"))
+        .agg(*newest)
+    )
+    leaders = steps.select(
+        "sensor", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag"), F.col("step").alias("from"),
+        *[F.col(f"value_{k}").alias(f"leader_{k}") for k in range(len(signals))],
+    ).withColumn("step", F.col("from") + F.col("lag"))
+    sums = []
+    for a in range(len(signals)):
+        for b in range(len(signals)):
+            if a != b:
+                both = F.col(f"leader_{a}").isNotNull() & F.col(f"value_{b}").isNotNull()
+                x, y = F.when(both, F.col(f"leader_{a}")), F.when(both, F.col(f"value_{b}"))
+                spread = F.when(F.min(x) < F.max(x), F.var_pop(x)) * F.when(F.min(y) < F.max(y), F.var_pop(y))
+                sums.append(
+                    F.struct(
+                        F.lit(signals[a]).alias("leader"), F.lit(signals[b]).alias("follower"), F.count(x).alias("n"),
+                        (F.covar_pop(x, y) / F.sqrt(spread)).alias("correlation"),
+                    )
+                )
+    return (
+        leaders.join(steps, ["sensor", "step"]).groupBy("sensor", "lag").agg(F.array(*sums).alias("pairs"))
+        .select("sensor", "lag", F.inline("pairs")).where("n > 0")
+        .select("sensor", "leader", "follower", "lag", "n", "correlation")
+    )

@@ -10,17 +10,18 @@ from __future__ import annotations
 
 import hashlib
 import logging
-from datetime import datetime, timedelta, timezone
+import uuid
+from datetime import date, datetime, timedelta, timezone
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canlens.functions import rdf
-from canlens.operators import analytics, decode, graph, inference, quality, timing
+from canlens.operators import analytics, decode, dictionaries, fields, graph, inference, quality, quantiles, segments, sequences, timing
 from canlens.operators.catalog import Catalog, missing_dictionaries, unknown_units
 from canlens.plans import questions as cq
-from canlens.session import ensure_utc, output_dir
+from canlens.session import checkpoint_dir, ensure_utc, output_dir
 from canlens.sources import dbc as dbc_text
 from canlens.sources import frames as frames_src
 from canlens.sources import ontology as onto
@@ -124,7 +125,8 @@ class Fleet:
         frames = frames_src.validated_frames(frames).withColumns(
             {"sensor_iri": rdf.individual(F.col("sensor")), "ts_lex": rdf.datetime_literal(F.col("ts"))}
         )
-        decoded = decode.decode_with_ids(frames, self.catalog, extra=("sensor_iri", "ts_lex"))
+        frames = frames.withColumn("graph_frame_iri", graph.frame_subject(F.col("ide"), F.col("ts_lex"), F.col("data")))
+        decoded = decode.decode_with_ids(frames, self.catalog, extra=("sensor_iri", "ts_lex", "graph_frame_iri"))
         # The suffix of a reading ID has only unreserved characters, so the
         # reading's IRI is the signal's IRI followed by it.
         signal_iri = rdf.individual(F.col("signal"))
@@ -441,6 +443,84 @@ def align_signals(
     return timing.align_signals(readings, list(signals), step, max_age)
 
 
+def lagged_correlation(
+    spark: SparkSession,
+    tables_dir: str,
+    signals: tuple[str, ...] = ("EngSpeed", "EngCoolantTemp", "EngOilPressure", "EngFuelRate"),
+    step: timedelta = timedelta(minutes=1),
+    max_lag: int = 30,
+) -> DataFrame:
+    """How strongly one signal follows another after each delay, to find what drives what."""
+    return timing.lagged_correlation(Fleet(spark, tables_dir).readings(signals=list(signals)), list(signals), step, max_lag)
+
+
+def unknown_frame_fields(spark: SparkSession, tables_dir: str, factor: float = 2) -> DataFrame:
+    """Bit fields of all traced frames, proposed without a dictionary."""
+    return fields.unknown_frame_fields(frames_src.validated_frames(scan_frame_logs(spark, tables_dir)), factor)
+
+
+def best_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dictionary that fits each bus best, to fill in or check deployments."""
+    fleet = Fleet(spark, tables_dir)
+    return dictionaries.best_dictionary(fleet.raw_frame_log, dbc_text.parse_dbc_messages(fleet.table("dbc_files")))
+
+
+def dictionary_layout_faults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Signals that overlap or don't fit their message, which would decode wrongly."""
+    files = Fleet(spark, tables_dir).table("dbc_files")
+    return dictionaries.layout_faults(dbc_text.parse_dbc_signals(files), dbc_text.parse_dbc_messages(files))
+
+
+WEEKS = tuple((date(2024, 1, day), date(2024, 1, day + 6)) for day in (1, 8, 15, 22))
+
+
+def stored_quantiles(
+    spark: SparkSession, tables_dir: str, periods: tuple[tuple[date, date], ...] = (*WEEKS, (date(2024, 1, 1), date(2024, 1, 31)))
+) -> DataFrame:
+    """Stores daily sketches of all signals, and answers the quantiles of any
+    periods from them. Frames are read for the sketches only."""
+    fleet = Fleet(spark, tables_dir)
+    path = fleet.out("signal_sketches")
+    sketches = quantiles.daily_sketches(fleet.readings())
+    quantiles.store_sketches(sketches, path)
+    return quantiles.period_quantiles(spark.read.schema(sketches.schema).parquet(path), list(periods))
+
+
+def signal_segments(spark: SparkSession, tables_dir: str, max_errors: dict[str, float] | None = None) -> DataFrame:
+    """Stores all readings as straight lines and returns them. The error is given
+    by signal name; for other signals it is small enough that rounding restores
+    their raw values."""
+    fleet = Fleet(spark, tables_dir)
+    given = {"EngSpeed": 90.0, "EngCoolantTemp": 5.5} if max_errors is None else max_errors
+    error = F.lit(0.4) * F.abs("multiplier")
+    for signal, limit in given.items():
+        error = F.when(F.col("signal") == signal, F.lit(limit)).otherwise(error)
+    errors = dbc_text.signals_of_blocks(fleet.catalog.blocks).groupBy("dbc", "message", "signal").agg(F.max(error).alias("max_error"))
+    work = f"{checkpoint_dir(spark).rstrip('/')}/segments-{uuid.uuid4().hex}"
+    lines = segments.signal_segments(fleet.readings(), errors, work)
+    path = fleet.out("signal_segments")
+    lines.write.mode("overwrite").parquet(path)
+    return spark.read.schema(lines.schema).parquet(path)
+
+
+def states_before_fault(
+    spark: SparkSession,
+    tables_dir: str,
+    fault: str = "Fault",
+    window: timedelta = timedelta(minutes=30),
+    min_percent: int = 30,
+    max_length: int = 3,
+) -> DataFrame:
+    """Stores all changes between named states, and finds the sequences of them
+    that often come before a fault."""
+    fleet = Fleet(spark, tables_dir)
+    labels = dbc_text.value_labels(fleet.table("dbc_files"), fleet.catalog.blocks)
+    changes = sequences.state_changes(fleet.readings(), labels)
+    path = fleet.out("state_changes")
+    changes.write.mode("overwrite").parquet(path)
+    return sequences.states_before_fault(spark.read.schema(changes.schema).parquet(path), fault, window, min_percent, max_length)
+
+
 # --- graph ----------------------------------------------------------------
 
 
@@ -464,6 +544,19 @@ def match_triples(
     return graph.match_triples(lambda p: fleet.knowledge_graph(only=p and [p]), list(patterns))
 
 
+def stored_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stores the whole graph, divided by property, and counts what each one has."""
+    fleet = Fleet(spark, tables_dir)
+    graph.store_graph(fleet.knowledge_graph(), fleet.out("graph"))
+    return graph.property_counts(graph.read_graph(spark, fleet.out("graph")))
+
+
+def match_stored_triples(spark: SparkSession, tables_dir: str, patterns: tuple[tuple[str, str, str], ...]) -> DataFrame:
+    """As `match_triples`, from what `stored_graph` stored."""
+    stored = graph.read_graph(spark, Fleet(spark, tables_dir).out("graph"))
+    return graph.match_triples(lambda p: stored if p is None else stored.where(F.col("p") == p), list(patterns))
+
+
 def properties_of(
     spark: SparkSession,
     tables_dir: str,

@@ -1,18 +1,19 @@
 """Structured Streaming jobs over frame-log files as they arrive.
 
 Log files land in a folder; the file source picks them up oldest first, many
-to a micro-batch. Where lateness is judged per file, `max_files_per_trigger=1`
-makes every upload its own micro-batch. The catalog side is static and broadcast,
-so decoding is a stateless stream-static join.
+to a micro-batch. The catalog side is static and broadcast, so decoding is a
+stateless stream-static join.
 
 Lateness: a reading is late when its time is below M - delay, M being the
-largest frame time of all earlier micro-batches. Spark's own watermark drops
-late rows per window (a late row still counts in windows that are open), so
-the late rows are removed first by `keep_on_time`, which tracks M in a
-small table with one row per micro-batch. A batch's readings are published
-once, so a batch replayed after a failure adds nothing.
-The windowed aggregations downstream then run on Spark's own watermarked
-state, which drops windows once they close.
+largest frame time of all earlier uploads. Spark's own watermark knows neither
+uploads nor readings that are late but fall into an open window, so
+`keep_on_time` removes late readings first, for many uploads at once. A batch's
+readings are published once, so a batch replayed after a failure adds nothing.
+
+The jobs downstream then run on Spark's watermarked state, which drops windows
+once they close. Their watermark follows `settled`, a time that no later upload
+can fall behind, and not the readings at hand: however an upload is split into
+files, none of its readings is dropped.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ import uuid
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from canlens import schemas
 from canlens.operators import decode
 from canlens.operators.catalog import Catalog
+from canlens.operators.joins import bounded_broadcast
 from canlens.sources import frames as frames_src
 
 READING_COLUMNS = ["sensor", "bus", "ts", "ide", "data", "dbc", "message", "signal", "value"]
@@ -39,11 +41,12 @@ def _interval(delta: timedelta) -> str:
 
 def frame_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_files_per_trigger: int = 1000) -> DataFrame:
     """Frame rows of files as they appear in `landing`, with a declared
-    schema. Parquet files carry the frame-log columns; CSV logger files get
-    `source_path` from their own path."""
+    schema, and when their file arrived. Parquet files carry the frame-log
+    columns; CSV logger files get `source_path` from their own path."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+    arrived = F.col("_metadata.file_modification_time").alias("arrived")
     if fmt == "parquet":
-        return reader.schema(schemas.FRAME_LOG).parquet(landing)
+        return reader.schema(schemas.FRAME_LOG).parquet(landing).select("*", arrived)
     raw = reader.option("header", True).option("enforceSchema", False).schema(schemas.FRAME_CSV).csv(landing)
     return raw.select(
         F.url_decode(F.col("_metadata.file_path")).alias("source_path"),
@@ -51,6 +54,7 @@ def frame_stream(spark: SparkSession, landing: str, fmt: str = "parquet", max_fi
         F.col("busChannel").alias("bus_channel"),
         "ide",
         "data",
+        arrived,
     )
 
 
@@ -105,71 +109,121 @@ def _publish(df: DataFrame, staging: str, path: str) -> None:
         raise OSError(f"cannot rename {staged} to {path}")
 
 
-def _upsert_by_batch(path: str) -> Callable[[DataFrame, int], None]:
+def _batches(spark: SparkSession, path: str) -> list[int]:
+    """The batch IDs that have a folder below `path`."""
+    if not _exists(spark, path):
+        return []
+    files, folder = _file_system(spark, path)
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return [int(name.split("=")[1]) for name in names if name.startswith("batch_id=")]
+
+
+# Batches after which the rows updated so far are merged into one table.
+MERGE_EVERY = 20
+
+
+def _upsert_by_batch(path: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
     """A foreachBatch writer that stores each batch's rows under its batch
-    ID, overwriting on replay."""
+    ID, overwriting on replay, and merges them now and then, so that readers
+    need only the newest merged table and the few batches after it."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/updates/batch_id={batch_id}")
+        merged = f"{path}/merged/batch_id={batch_id}"
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1 and not _exists(batch.sparkSession, merged):
+            _publish(current_rows(batch.sparkSession, path, keys), f"{path}/staging", merged)
 
     return write
 
 
+MARKS = "source_path string, before long, latest long"
+
+
+def _upload_limits(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
+    """For each upload of a batch, the largest frame time before it and up to
+    it, in microseconds. `marks` are those of the batch before, where an upload
+    may have begun. A row without a path carries the time on if nothing arrives."""
+    marks = batch.sparkSession.createDataFrame([(None, None, None)], MARKS) if marks is None else marks
+    latest = marks.agg(F.max("latest").alias("latest")).first()["latest"]
+    order = Window.orderBy("arrived", "source_path")
+    own = F.greatest(F.max("own").over(order), F.lit(latest).cast("long"))
+    earlier = F.max("own").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begun = marks.where("source_path is not null").select("source_path", F.lit(True).alias("begun"), F.col("before").alias("begun_before"))
+    uploads = batch.groupBy("source_path").agg(F.min("arrived").alias("arrived"), F.max(F.unix_micros("ts")).alias("own"))
+    limits = uploads.join(begun, "source_path", "left").select(
+        "source_path",
+        F.when(F.col("begun"), F.col("begun_before")).otherwise(F.greatest(earlier, F.lit(latest).cast("long"))).alias("before"),
+        own.alias("latest"),
+    )
+    return limits.union(marks.agg(F.lit(None).cast("string"), F.max("latest"), F.max("latest")))
+
+
 def keep_on_time(frames: DataFrame, catalog: Catalog, out_path: str, checkpoint: str, delay: timedelta) -> StreamingQuery:
     """Store the readings of each micro-batch that are not late.
 
-    `frames` must bring one upload per micro-batch, since lateness is judged
-    against all earlier batches. `out_path/kept` holds the kept readings
-    (partitioned by batch ID) and `out_path/marks` one row per batch with the
-    largest frame time so far.
+    An upload is all files with its `source_path`; uploads count in the order in
+    which they arrived, so a micro-batch may bring many of them, and one of them
+    may lie in many files. `out_path/kept` holds the kept readings (partitioned by
+    batch ID) and `out_path/marks` the time limits of each batch's uploads.
 
-    A batch's readings appear as a whole by a rename, after its mark, and only
+    A batch's readings appear as a whole by a rename, after its marks, and only
     once: a batch replayed after a failure that finds them there does nothing.
     So a stream that reads `kept` gets every reading exactly once. This needs a
     file system that renames folders atomically, as HDFS does.
     """
     kept_path, marks_path = f"{out_path}/kept", f"{out_path}/marks"
-    delay_us = int(delay.total_seconds() * 1_000_000)
+    delay_us = delay // timedelta(microseconds=1)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         kept = f"{kept_path}/batch_id={batch_id}"
         if _exists(spark, kept):
             return
-        # Every batch leaves a mark, so only the first has none before it.
-        earlier = None
-        if batch_id > 0:
-            earlier = spark.read.schema("max_ts timestamp").parquet(f"{marks_path}/batch_id={batch_id - 1}").first()["max_ts"]
-        running = batch.agg(F.max("ts").alias("max_ts")).select(
-            F.greatest(F.col("max_ts"), F.lit(earlier).cast("timestamp")).alias("max_ts")
+        # Every batch leaves its marks, so only the first has none before it.
+        marks = spark.read.schema(MARKS).parquet(f"{marks_path}/batch_id={batch_id - 1}") if batch_id else None
+        _upload_limits(batch, marks).write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
+        limits = spark.read.schema(MARKS).parquet(f"{marks_path}/batch_id={batch_id}")
+        # A millisecond less, since Spark's joins drop rows right at the watermark.
+        settled = limits.agg(F.min(F.coalesce("before", F.lit(0))).alias("settled")).first()["settled"] - 1000
+        # As many rows as a batch has uploads, which the source limits.
+        limits = F.broadcast(limits.select(F.col("source_path").alias("path"), "before"))
+        on_time = batch.join(limits, F.col("source_path").eqNullSafe(F.col("path"))).where(
+            F.coalesce(F.unix_micros("ts") >= F.col("before") - delay_us, F.lit(True))
         )
-        running.write.mode("overwrite").parquet(f"{marks_path}/batch_id={batch_id}")
-        readings = decode.readings(decode.decode_signals(frames_src.typed_frames(batch), catalog)).select(
-            *READING_COLUMNS
+        readings = decode.readings(decode.decode_signals(frames_src.typed_frames(on_time), catalog)).select(
+            *READING_COLUMNS, F.timestamp_micros(F.lit(max(settled, 0))).alias("settled")
         )
-        if earlier is not None:
-            bound = F.unix_micros(F.lit(earlier)) - F.lit(delay_us)
-            readings = readings.where(F.unix_micros("ts") >= bound)
         _publish(readings, f"{out_path}/staging", kept)
 
     writer = frames.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer)
 
 
-def kept_stream(spark: SparkSession, out_path: str) -> DataFrame:
+KEPT = (
+    "sensor string, bus string, ts timestamp, ide string, data string, dbc string, message string, signal string, "
+    "value double, settled timestamp"
+)
+
+
+def kept_stream(spark: SparkSession, out_path: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """The kept readings as a stream, in the order the batches were kept."""
-    schema = "sensor string, bus string, ts timestamp, ide string, data string, dbc string, message string, signal string, value double"
-    return spark.readStream.option("maxFilesPerTrigger", 1).schema(schema).parquet(f"{out_path}/kept")
+    return spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).schema(KEPT).parquet(f"{out_path}/kept")
 
 
 def kept_readings(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/kept").drop("batch_id")
+    return spark.read.schema(KEPT).parquet(f"{out_path}/kept").drop("settled")
+
+
+def _settling(kept: DataFrame, delay: timedelta) -> DataFrame:
+    """Kept readings by time, with a watermark that follows `settled`. Of several
+    watermarks Spark takes the smallest, unless its policy is changed."""
+    return kept.withWatermark("settled", _interval(delay)).withWatermark("ts", _interval(delay))
 
 
 def stream_latest_value(readings: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Keep each sensor's newest reading of each signal (largest time, then
-    value). State is one row per (sensor, signal); every batch appends the
-    rows it changed, keyed by batch ID."""
+    value). State is one row per (sensor, signal); every batch stores the rows
+    it changed, for `current_rows`."""
     latest = (
         decode.readings(readings)
         .groupBy("sensor", "signal")
@@ -178,15 +232,18 @@ def stream_latest_value(readings: DataFrame, out_path: str, checkpoint: str) ->
     )
     writer = (
         latest.writeStream.outputMode("update")
-        .foreachBatch(_upsert_by_batch(out_path))
+        .foreachBatch(_upsert_by_batch(out_path, ["sensor", "signal"]))
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer)
 
 
 def current_rows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The last version of every key in a table of per-batch updates."""
-    updates = spark.read.parquet(path)
+    """The last version of every key: the newest merged table and the updates after it."""
+    merged = max(_batches(spark, f"{path}/merged"), default=-1)
+    updates = spark.read.parquet(f"{path}/updates").where(F.col("batch_id") > merged)
+    if merged >= 0:
+        updates = updates.unionByName(spark.read.parquet(f"{path}/merged/batch_id={merged}").withColumn("batch_id", F.lit(merged)))
     cols = [c for c in updates.columns if c not in keys and c != "batch_id"]
     best = updates.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("row"))
     return best.select(*keys, *[F.col("row")[c].alias(c) for c in cols])
@@ -204,19 +261,76 @@ def stream_trailing_mean(
     readings arrive; Spark drops a window's state once the watermark passes
     its end. Windows start at multiples of `slide` from the epoch."""
     agg = (
-        kept.withWatermark("ts", _interval(delay))
+        _settling(kept, delay)
         .groupBy("sensor", "signal", F.window("ts", _interval(length), _interval(slide)).alias("w"))
         .agg(F.avg("value").alias("mean_value"), F.count(F.lit(1)).alias("n"))
         .select("sensor", "signal", F.col("w.start").alias("window_start"), "mean_value", "n")
     )
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_upsert_by_batch(out_path))
+        .foreachBatch(_upsert_by_batch(out_path, ["sensor", "signal", "window_start"]))
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer)
 
 
+def trips(readings: DataFrame, above: float = 0.0, pause: timedelta = timedelta(minutes=15)) -> DataFrame:
+    """Trips of each sensor: its readings above `above`, cut where two neighbours
+    are more than `pause` apart. `readings` are those of one signal, as a table
+    or as a stream with a watermark."""
+    # A session ends before the gap is over, and a pause of exactly `pause` ends none.
+    gap = f"{pause // timedelta(microseconds=1) + 1} microseconds"
+    return (
+        readings.where(F.col("value") > above)
+        .groupBy("sensor", F.session_window("ts", gap))
+        .agg(
+            F.min("ts").alias("trip_start"),
+            F.max("ts").alias("trip_end"),
+            F.count("*").alias("n_readings"),
+            F.avg("value").alias("mean_value"),
+        )
+        .select("sensor", "trip_start", "trip_end", "n_readings", "mean_value")
+    )
+
+
+TRIPS = "sensor string, trip_start timestamp, trip_end timestamp, n_readings long, mean_value double"
+
+
+def stream_trips(
+    kept: DataFrame,
+    signal: str,
+    out_path: str,
+    checkpoint: str,
+    above: float = 0.0,
+    pause: timedelta = timedelta(minutes=15),
+    delay: timedelta = timedelta(days=1),
+) -> StreamingQuery:
+    """Store each trip once no reading on time can extend it; Spark then drops
+    its state. `known_trips` adds those still open."""
+    closed = trips(_settling(kept.where(F.col("signal") == signal), delay), above, pause)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    return _run(closed.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint))
+
+
+def known_trips(
+    spark: SparkSession,
+    out_path: str,
+    kept: DataFrame,
+    signal: str,
+    above: float = 0.0,
+    pause: timedelta = timedelta(minutes=15),
+) -> DataFrame:
+    """All trips so far. A sensor's trips close in order of time, so those still
+    open consist of its kept readings after its last closed trip."""
+    closed = spark.read.schema(TRIPS).parquet(out_path)
+    last = closed.groupBy("sensor").agg(F.max("trip_end").alias("last_end"))
+    rest = kept.where(F.col("signal") == signal).join(bounded_broadcast(last), "sensor", "left")
+    return closed.unionByName(trips(rest.where("last_end is null or ts > last_end"), above, pause))
+
+
 def stream_window_means(
     kept: DataFrame,
     out_path: str,
@@ -226,14 +340,14 @@ def stream_window_means(
 ) -> StreamingQuery:
     """Mean per tumbling window and signal, updated as readings arrive."""
     agg = (
-        kept.withWatermark("ts", _interval(delay))
+        _settling(kept, delay)
         .groupBy(F.window("ts", _interval(length)).alias("w"), "dbc", "message", "signal")
         .agg(F.avg("value").alias("mean_value"))
         .select(F.col("w.start").alias("window_start"), "dbc", "message", "signal", "mean_value")
     )
     writer = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(_upsert_by_batch(out_path))
+        .foreachBatch(_upsert_by_batch(out_path, ["window_start", "dbc", "message", "signal"]))
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer)
@@ -286,7 +400,7 @@ def stream_correlate(
     second) bounds the join state, and a trigger without a partner is
     emitted with NULLs once the watermark passes it.
     """
-    wm = kept.withWatermark("ts", _interval(delay))
+    wm = _settling(kept, delay)
     trig = decode.with_observation_ids(wm.where((F.col("signal") == trigger) & (F.col("value") > threshold))).select(
         F.col("observation_id").alias("trigger_id"),
         F.col("value").alias("trigger_value"),

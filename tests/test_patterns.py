@@ -53,3 +53,25 @@ def test_properties_in_use_are_those_of_the_graph(spark):
     assert used == {r["p"] for r in graph.triples_frames(rows).collect()}
     assert len(used) == 4
     assert questions.frame_log_properties(rows.limit(0)).count() == 0
+
+
+def test_the_stored_graph_answers_the_same(spark, data_root):
+    fleet_dir = f"{data_root}/sf0.001"
+    jobs.stored_graph(spark, fleet_dir)
+    counts = {r.property: r for r in jobs.stored_graph(spark, fleet_dir).collect()}
+    triples = jobs.knowledge_graph(spark, fleet_dir).cache()
+    objects = F.struct("o", F.coalesce("o_type", F.lit("-")))
+    want = triples.groupBy("p").agg(F.count("*"), F.countDistinct("s"), F.countDistinct(objects)).collect()
+    assert {p: tuple(r) for p, r in counts.items()} == {r.p: tuple(r) for r in want}
+    stored = graph.read_graph(spark, jobs.Fleet(spark, fleet_dir).out("graph"))
+    assert stored.exceptAll(triples).isEmpty() and triples.count() == stored.count()
+
+    patterns = (
+        ("?reading", rdf.SOSA + "observedProperty", rdf.INDIVIDUALS + "EngCoolantTemp"),
+        ("?reading", rdf.DBC + "decodedFrom", "?frame"),
+        ("?frame", rdf.DBC + "observedOn", "?bus"),
+    )
+    found = jobs.match_stored_triples(spark, fleet_dir, patterns)
+    assert "PartitionFilters: [isnotnull(p" in found._jdf.queryExecution().toString()
+    answers = [sorted(map(tuple, df.collect())) for df in (found, jobs.match_triples(spark, fleet_dir, patterns))]
+    assert answers[0] == answers[1] and answers[0]

@@ -1,10 +1,15 @@
+import math
 import os
 import tempfile
-from datetime import timedelta
+import time
+from collections import Counter
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from canlens import schemas
 from canlens.operators.catalog import Catalog
 from canlens.streaming import streams
 
@@ -69,3 +74,50 @@ def test_a_lost_mark_stops_the_stream(spark):
     _upload(root, "tapB.csv", [f"2024-01-15T10:00:00Z,busB,1A3,{BRAKES_FRAME}"])
     with pytest.raises(StreamingQueryException):
         run("elsewhere")  # Holds no marks of the first batch.
+
+
+def test_an_upload_in_many_files_counts_as_one(spark, monkeypatch):
+    """One upload spans 20 days, in three files that are read one at a time; the
+    next brings readings on both sides of the limit."""
+    monkeypatch.setattr(streams, "MERGE_EVERY", 2)
+    root = tempfile.mkdtemp(prefix="canlens-stream-")
+    t = fleet_tables(spark, [])
+    cat = Catalog(t["dbc_files"], t["deployments"], t["unit_maps"])
+    day = timedelta(days=1)
+    first = datetime(2024, 1, 1)
+    parts = [[20, 19, 5.5], [3, 5, 4], [1, 2, 5]]
+    for k, days in enumerate(parts + [[18, 19, 21, 30]]):
+        path = "raw/a/1/1/tapA.csv" if k < 3 else "raw/a/2/2/tapA.csv"
+        rows = [(path, first + d * day, "busA", "1A3", BRAKES_FRAME) for d in days]
+        spark.createDataFrame(rows, schemas.FRAME_LOG).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        if k == 2:
+            time.sleep(1.1)  # File times count in seconds on some systems.
+    for _ in range(2):
+        frames = streams.frame_stream(spark, f"{root}/landing", max_files_per_trigger=2)
+        streams.keep_on_time(frames, cat, f"{root}/on-time", f"{root}/checkpoint", day)
+    times = [*sum(parts, []), 19, 21, 30]
+    kept = streams.kept_readings(spark, f"{root}/on-time")
+    signal = kept.first().signal
+    assert sorted(r.ts for r in kept.where(F.col("signal") == signal).collect()) == sorted(first + d * day for d in times)
+    stream = streams.kept_stream(spark, f"{root}/on-time", max_files_per_trigger=1)
+
+    streams.stream_trailing_mean(stream, f"{root}/means", f"{root}/checkpoint-means")
+    means = streams.current_rows(spark, f"{root}/means", ["sensor", "signal", "window_start"]).where(F.col("signal") == signal)
+    windows = Counter(first + (math.floor(d) - back) * day for d in times for back in range(3))
+    assert {r.window_start: r.n for r in means.collect()} == windows
+
+    keys = ["window_start", "dbc", "message", "signal"]
+    streams.stream_window_means(stream, f"{root}/hours", f"{root}/checkpoint-hours")
+    hours = streams.current_rows(spark, f"{root}/hours", keys).where(F.col("signal") == signal)
+    assert {r.window_start for r in hours.collect()} == {first + d * day for d in times}
+
+    other = kept.where(F.col("signal") != signal).first().signal
+    streams.stream_correlate(stream, signal, -1e9, other, f"{root}/pairs", f"{root}/checkpoint-pairs")
+    pairs = streams.correlation_result(spark, f"{root}/pairs", kept, signal, -1e9).collect()
+    # Day 5 has the same frame twice, so each of its two readings meets both of the other signal.
+    assert Counter(r.ts for r in pairs) == {first + d * day: n * n for d, n in Counter(times).items()} and all(r.other_id for r in pairs)
+
+    streams.stream_trips(stream, signal, f"{root}/trips", f"{root}/checkpoint-trips", above=-1e9, pause=day)
+    found = streams.known_trips(spark, f"{root}/trips", kept, signal, -1e9, day).collect()
+    days = {((r.trip_start - first) / day, (r.trip_end - first) / day, r.n_readings) for r in found}
+    assert days == {(1, 5.5, 6), (19, 21, 4), (30, 30, 1)}
