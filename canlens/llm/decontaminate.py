@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 from canlens.llm.words import ALPHANUMERIC, Pieces, buffer, chunks, expand, split_words
 
 PHRASE = 10
+# What `split_words` takes for a word here: letters, digits and all beyond ASCII.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # Text bytes of the documents that share one index.
 SHARD_BYTES = 24 << 20
 # Text bytes of the benchmark items that are sent to the tasks at once. A
@@ -274,10 +276,14 @@ def _search_block(found: DataFrame, block: Phrases) -> DataFrame:
     return found.mapInArrow(search, found.schema)
 
 
-def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, shortest: int = 1) -> DataFrame:
     """docs with every span of benchmark text cut out of its text, and the same
-    columns. n_chars, if docs has it, is set anew where the text changed."""
-    found = find_benchmark_text(docs, benchmark)
+    columns. n_chars, if docs has it, is set anew where the text changed.
+
+    Items of fewer than `shortest` words stay in the texts: a benchmark's
+    one-word answers say nothing about where a text comes from."""
+    long_enough = benchmark.where(F.regexp_count("text", F.lit(WORD)) >= shortest)
+    found = find_benchmark_text(docs, long_enough)
     # The text between the spans: before the first, between two, after the last.
     starts = F.concat(F.array(F.lit(0).cast("long")), F.col("spans.end"))
     ends = F.concat(F.col("spans.start"), F.array(F.length("text").cast("long")))
@@ -290,5 +296,6 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     out = {c: F.col("row")[c] for c in docs.columns if c != "text"} | {"text": text}
     if "n_chars" in out:
         kind = docs.schema["n_chars"].dataType
-        out["n_chars"] = F.when(changed, F.length(text).cast(kind)).otherwise(out["n_chars"])
+        cut = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+        out["n_chars"] = F.when(changed, (F.length("text") - cut).cast(kind)).otherwise(out["n_chars"])
     return found.select(*(out[c].alias(c) for c in docs.columns))

@@ -23,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from canlens.llm.components import connected_components
@@ -107,8 +107,17 @@ def set_id(grams: np.ndarray) -> int:
     return int(mix(np.add.reduce(mix(grams), keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
+def _keyed_by() -> Column:
+    """A key that rows with equal doc_id and text share, and no others."""
+    return F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", _keyed_by().alias("key"), "text")
+
+
 def _set_ids(docs: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles and set_id (null if empty)."""
+    """doc_id, key, n_shingles and set_id (null if empty)."""
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,10 +125,11 @@ def _set_ids(docs: DataFrame, width: int) -> DataFrame:
                 sets = gram_sets(chunk, width)
                 sizes = pa.array([len(s) for s in sets], pa.int64())
                 ids = pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())
-                yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), sizes, ids], ["doc_id", "n_shingles", "set_id"])
+                columns = [chunk.column("doc_id"), chunk.column("key"), sizes, ids]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "n_shingles", "set_id"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, n_shingles long, set_id long")
+    return _keyed(docs).mapInArrow(read, f"doc_id {kind}, key long, n_shingles long, set_id long")
 
 
 def _parts(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -170,7 +180,7 @@ def _candidates(parts: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _grams_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """set_id, n and grams (hashes as bytes) of the wanted sets, from the text
     of one document each."""
-    chosen = sets.join(wanted.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    chosen = sets.join(wanted.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("key").alias("key"))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,10 +195,9 @@ def _grams_of(docs: DataFrame, sets: DataFrame, wanted: DataFrame, width: int) -
                     ["set_id", "n", "grams"],
                 )
 
-    texts = docs.select("doc_id", "text").join(chosen.select("doc_id"), "doc_id", "left_semi")
-    found = texts.mapInArrow(read, "set_id long, n long, grams binary")
-    # Rows that repeat a doc_id may bring sets nobody asked for, or one twice.
-    return found.join(chosen.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    texts = _keyed(docs).join(chosen.select("key"), "key", "left_semi").select("text")
+    # Equal rows bring one set several times.
+    return texts.mapInArrow(read, "set_id long, n long, grams binary").dropDuplicates(["set_id"])
 
 
 def _links(groups: DataFrame, queries: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
@@ -259,6 +268,19 @@ def _open(queries: pa.Table, members: pa.Table, percent: int) -> list[tuple[int,
     return links
 
 
+def _components(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, key, n_shingles and component (null for documents without words) of every row."""
+    sets = stored(_set_ids(docs, width), "sets")
+    groups, queries = _candidates(_parts(docs, width, percent))
+    # Groups that no set looks into are done with.
+    groups = groups.join(queries.select("group").distinct(), "group", "left_semi")
+    wanted = groups.select("set_id").union(queries.select("set_id"))
+    grams = stored(_grams_of(docs, sets, wanted, width), "grams")
+    roots = connected_components(_links(groups, queries, grams, percent))
+    known = sets.join(roots, F.col("set_id") == F.col("node"), "left")
+    return known.select("doc_id", "key", "n_shingles", F.coalesce("root", "set_id").alias("component"))
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents linked by similar sets of word n-grams.
 
@@ -273,16 +295,27 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     set; a null doc_id takes part but names no component unless all its
     members are null. Other columns of docs are left out.
     """
-    sets = stored(_set_ids(docs, width), "sets")
-    groups, queries = _candidates(_parts(docs, width, percent))
-    # Groups that no set looks into are done with.
-    groups = groups.join(queries.select("group").distinct(), "group", "left_semi")
-    wanted = groups.select("set_id").union(queries.select("set_id"))
-    grams = stored(_grams_of(docs, sets, wanted, width), "grams")
-    roots = connected_components(_links(groups, queries, grams, percent))
-    known = sets.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left")
-    known = known.select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("component"))
+    known = _components(docs, width, percent)
     smallest = known.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("first_id"))
     return known.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("component_id")
     )
+
+
+def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """docs with one row of each component that `similar_documents` finds, and
+    the same columns.
+
+    The row with the smallest doc_id stays; rows without one come last, and
+    rows that repeat a doc_id are told apart by their texts. Of rows with equal
+    doc_id and text, any one stays. All null and empty texts stay.
+    """
+    known = stored(_components(docs, width, percent).where("component is not null").drop("n_shingles"), "components")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    kept = known.groupBy("component").agg(first.alias("key"))
+    gone = known.select("key").distinct().join(kept, "key", "left_anti")
+    again = known.join(kept, ["component", "key"], "left_semi").groupBy("key").count().where("count > 1").select("key")
+    # The row as a whole, so that no column of docs can clash with the key.
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in docs.columns)).alias("row"), _keyed_by().alias("key"))
+    rows = rows.join(gone.union(again), "key", "left_anti").union(rows.join(again, "key", "left_semi").dropDuplicates(["key"]))
+    return rows.select(*[F.col("row")[c].alias(c) for c in docs.columns])

@@ -173,6 +173,9 @@ def test_benchmark_text(spark, docs, texts, unkeyed, no_docs):
     clean = decontaminate.remove_benchmark_text(docs, benchmark)
     assert clean.dtypes == docs.dtypes
     assert all(PLAIN_WORD.findall(fold(r.text)) != ["one", "two"] for r in clean.collect())
+    assert all(r.n_chars == len(r.text or "") for r in clean.collect())
+    long_only = decontaminate.remove_benchmark_text(docs, benchmark, shortest=3).collect()
+    assert texts[4] in {r.text for r in long_only} and texts[8] not in {r.text for r in long_only}
     for few in (unkeyed, no_docs):
         assert decontaminate.find_benchmark_text(few, benchmark).count() == few.count()
     assert not any(r.spans for r in decontaminate.find_benchmark_text(docs, benchmark.limit(0)).collect())
