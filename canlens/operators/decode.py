@@ -189,11 +189,13 @@ def with_frame_ids(typed: DataFrame) -> DataFrame:
     )
 
 
-def decode_with_ids(typed: DataFrame, catalog: Catalog, extra: tuple[str, ...] = ()) -> DataFrame:
+def decode_with_ids(
+    typed: DataFrame, catalog: Catalog, extra: tuple[str, ...] = (), signals: list[str] | None = None
+) -> DataFrame:
     """Decoded readings with their IDs and frame IRIs (see
     `with_observation_ids`), the frame-level parts computed before the
     fan-out to signals."""
-    decoded = decode_signals(with_frame_ids(typed), catalog, extra=("obs_suffix", "frame_iri", *extra))
+    decoded = decode_signals(with_frame_ids(typed), catalog, signals=signals, extra=("obs_suffix", "frame_iri", *extra))
     return decoded.withColumn("observation_id", F.concat(F.col("signal"), F.col("obs_suffix")))
 
 

@@ -52,12 +52,26 @@ def map_to_triples(df: DataFrame, subject: Column, terms, only: Iterable[str] |
 
 class Mapping(NamedTuple):
     """How a table becomes triples when each row is an individual of its own:
-    its class, its IRI and its terms besides the type."""
+    its class, its IRI and its terms besides the type. `refers` has the class of
+    objects that are always individuals of another mapping, by predicate."""
 
     rows: DataFrame
     cls: str
     subject: Column
     terms: list
+    refers: dict[str, str] = {}
+
+    def having(self, known: Iterable[tuple[str, str]]) -> Mapping:
+        """Only the individuals with all these predicates and objects. Rows are
+        dropped before any triple is made."""
+        rows = self.rows
+        for p, wanted in known:
+            held = F.lit(p == rdf.RDF_TYPE and wanted == self.cls)
+            for own, term in self.terms:
+                if own == p:
+                    held = held | (F.exists(term.col, lambda t: t["o"] == wanted) if isinstance(term, Many) else term["o"] == wanted)
+            rows = rows.where(held)
+        return self._replace(rows=rows)
 
     def triples(self, only: Iterable[str] | None = None) -> DataFrame:
         return map_to_triples(self.rows, self.subject, [_type(self.cls), *self.terms], only)
@@ -170,7 +184,7 @@ def observation_mapping(observations: DataFrame) -> Mapping:
         _lit(rdf.SOSA + "resultTime", ts_lex, rdf.XSD_DATETIME),
     ]
     subject = given("obs_iri", rdf.individual(F.col("observation_id")))
-    return Mapping(observations, rdf.DBC + "SignalLog", subject, terms)
+    return Mapping(observations, rdf.DBC + "SignalLog", subject, terms, {rdf.DBC + "decodedFrom": rdf.DBC + "MessageLog"})
 
 
 def triples_sensors(sensors: DataFrame, only=None, dedup: bool = True) -> DataFrame:
@@ -249,13 +263,14 @@ def _pattern(triples: DataFrame, pattern: tuple[str, str, str]) -> DataFrame:
 
 
 def match_triples(
-    triples_with: Callable[[str | None], DataFrame], patterns: list[tuple[str, str, str]]
+    triples_with: Callable[[str | None, list[tuple[str, str]]], DataFrame], patterns: list[tuple[str, str, str]]
 ) -> DataFrame:
     """Every way to fill in the variables (`?name`) of triple patterns so that
     all of them are in the graph; one column per variable.
 
-    `triples_with(p)` gives the graph's triples with predicate p, or all of them
-    for None. Patterns are joined on the variables they share, in any order;
+    `triples_with(p, known)` gives the graph's triples with predicate p, or all
+    of them for None; it may leave out subjects without the predicates and objects
+    in `known`, which other patterns ask of them. Patterns are joined on the variables they share, in any order;
     patterns that share none with the others are an error.
     """
     names = list(dict.fromkeys(t for pattern in patterns for t in pattern if t.startswith("?")))
@@ -265,8 +280,9 @@ def match_triples(
         if not linked:
             raise ValueError(f"no variable links these patterns to the others: {waiting}")
         waiting.remove(linked[0])
-        predicate = linked[0][1]
-        found = _pattern(triples_with(None if predicate.startswith("?") else predicate), linked[0])
+        subject, predicate, _ = linked[0]
+        known = [(p, o) for s, p, o in patterns if s == subject and not p.startswith("?") and not o.startswith("?")]
+        found = _pattern(triples_with(None if predicate.startswith("?") else predicate, known), linked[0])
         solved = found if solved is None else solved.join(found, [c for c in found.columns if c in solved.columns])
     return solved.select(*[F.col(f"`{n}`.text").alias(n[1:]) for n in names]).distinct()
 

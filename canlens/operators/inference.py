@@ -146,9 +146,23 @@ def property_types(graph: DataFrame, axioms: DataFrame) -> DataFrame:
     return joined.select(typed.alias("s"), "cls").where(F.col("s").isNotNull())
 
 
+def _ranges(mapping: Mapping, axioms: DataFrame) -> dict[str, list[str]]:
+    """The range classes of a mapping's predicates, without those that all their
+    objects are stated to have."""
+    ranges = _by_key(axioms.where("kind = 'range'"), "prop", "cls")
+    found = {p: [c for c in ranges.get(p, []) if c != mapping.refers.get(p)] for p, _ in mapping.terms}
+    return {p: classes for p, classes in found.items() if classes}
+
+
 def object_types(mapping: Mapping, axioms: DataFrame) -> DataFrame:
-    """(object, class) implied by the ranges of a mapping's predicates."""
-    return property_types(mapping.triples([p for p, _ in mapping.terms]), axioms.where("kind = 'range'"))
+    """(object, class) implied by the ranges of a mapping's predicates, unless
+    another mapping states it of each of its rows. So the frame of every reading
+    isn't typed one by one."""
+    ranges = _ranges(mapping, axioms)
+    wanted = F.lit(False)
+    for p, classes in ranges.items():
+        wanted = wanted | ((F.col("prop") == p) & F.col("cls").isin(classes))
+    return property_types(mapping.triples(ranges), axioms.where("kind = 'range'").where(wanted))
 
 
 def infer_property_types(graph: DataFrame, axioms: DataFrame, mappings: list[Mapping] = ()) -> DataFrame:
@@ -166,14 +180,17 @@ def infer_property_types(graph: DataFrame, axioms: DataFrame, mappings: list[Map
 
 
 def types_with_conflicts(
-    mapping: Mapping, closure: DataFrame, axioms: DataFrame, pairs: DataFrame
+    mapping: Mapping, closure: DataFrame, axioms: DataFrame, pairs: DataFrame, others: list[Mapping] = ()
 ) -> DataFrame | None:
     """All types of a mapping's rows, stated and inferred, if the classes that
-    its rows can have include a disjoint pair; else None, and no row is read."""
+    its rows can have include a disjoint pair; else None, and no row is read.
+    `others` are mappings that may refer to this one's rows."""
     always = {mapping.cls, *_by_key(closure, "class_iri", "ancestor_iri").get(mapping.cls, [])}
     domains = _by_key(axioms.where("kind = 'domain'"), "prop", "cls")
     possible = always.union(*(domains.get(p, []) for p, _ in mapping.terms))
-    if any(a in possible and possible.intersection(others) for a, others in _by_key(pairs, "a", "b").items()):
+    for other in others:
+        possible.update(*(classes for p, classes in _ranges(other, axioms).items() if other.refers.get(p) == mapping.cls))
+    if any(a in possible and possible.intersection(apart) for a, apart in _by_key(pairs, "a", "b").items()):
         return _row_types(mapping, always, domains)
     return None
 

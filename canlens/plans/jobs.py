@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import re
 import uuid
 from datetime import date, datetime, timedelta, timezone
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +103,7 @@ class Fleet:
     def observations(self) -> DataFrame:
         return decode.decode_with_ids(self.typed(), self.catalog)
 
-    def graph_observations(self) -> tuple[DataFrame, bool]:
+    def graph_observations(self, signals=None, where=None) -> tuple[DataFrame, bool]:
         """Readings for the graph, decoded from distinct frames.
 
         Identical frames decode to identical readings with the same IDs, so
@@ -114,8 +116,9 @@ class Fleet:
         empty. The latter says more, so it stays.
         """
         keys = ["sensor", "bus", "ts", "ide", "payload"]
+        log = self.frame_log if where is None else self.frame_log.where(where)
         frames = (
-            frames_src.named_frames(self.frame_log)
+            frames_src.named_frames(log)
             .withColumn("payload", F.coalesce("data", F.lit("")))
             .repartition(self.fanout_partitions, *keys)
             .groupBy(*keys)
@@ -126,7 +129,7 @@ class Fleet:
             {"sensor_iri": rdf.individual(F.col("sensor")), "ts_lex": rdf.datetime_literal(F.col("ts"))}
         )
         frames = frames.withColumn("graph_frame_iri", graph.frame_subject(F.col("ide"), F.col("ts_lex"), F.col("data")))
-        decoded = decode.decode_with_ids(frames, self.catalog, extra=("sensor_iri", "ts_lex", "graph_frame_iri"))
+        decoded = decode.decode_with_ids(frames, self.catalog, extra=("sensor_iri", "ts_lex", "graph_frame_iri"), signals=signals)
         # The suffix of a reading ID has only unreserved characters, so the
         # reading's IRI is the signal's IRI followed by it.
         signal_iri = rdf.individual(F.col("signal"))
@@ -159,14 +162,14 @@ class Fleet:
             small.insert(0, graph.triples_subclasses(self.ontology))
         return graph.knowledge_graph(small)
 
-    def graph_mappings(self, only=None) -> tuple[DataFrame, list[graph.Mapping]]:
-        """The graph in two kinds: the triples of individuals that several rows
+    def graph_mappings(self, only=None, signals=None) -> tuple[DataFrame, list[graph.Mapping]]:
+        """The graph (with the readings of these signals only, if given) in two kinds: the triples of individuals that several rows
         describe, and the mappings whose rows are one individual each. Their
         subjects are disjoint, and the mappings' triples come out distinct
         without a shuffle of their own."""
         small = self.shared_triples(only)
         frames = graph.frame_mapping(self.frame_log, self.fanout_partitions)
-        obs, shared_ids = self.graph_observations()
+        obs, shared_ids = self.graph_observations(signals)
         readings = graph.observation_mapping(obs)
         if shared_ids:
             return graph.union_all([small, readings.triples(only).distinct()]), [frames]
@@ -541,7 +544,16 @@ def match_triples(
     """Answers a graph question given as triple patterns; by default, the
     readings of a temperature with their frames and buses."""
     fleet = Fleet(spark, tables_dir)
-    return graph.match_triples(lambda p: fleet.knowledge_graph(only=p and [p]), list(patterns))
+    observed = rdf.SOSA + "observedProperty"
+
+    def triples_with(p: str | None, known: list[tuple[str, str]]) -> DataFrame:
+        only = p and [p]
+        # A named signal narrows the readings before their frames are decoded.
+        names = [unquote(o.removeprefix(rdf.INDIVIDUALS)) for q, o in known if q == observed]
+        small, mappings = fleet.graph_mappings(only, names or None)
+        return graph.union_all([small, *(m.having(known).triples(only) for m in mappings)])
+
+    return graph.match_triples(triples_with, list(patterns))
 
 
 def stored_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -554,7 +566,23 @@ def stored_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_stored_triples(spark: SparkSession, tables_dir: str, patterns: tuple[tuple[str, str, str], ...]) -> DataFrame:
     """As `match_triples`, from what `stored_graph` stored."""
     stored = graph.read_graph(spark, Fleet(spark, tables_dir).out("graph"))
-    return graph.match_triples(lambda p: stored if p is None else stored.where(F.col("p") == p), list(patterns))
+    return graph.match_triples(lambda p, _: stored if p is None else stored.where(F.col("p") == p), list(patterns))
+
+
+# Signal, second and digest, as `decode.observation_id` writes them.
+READING_ID = re.compile(r"(.+)_(\d{14})_[0-9a-f]{16}", re.DOTALL)
+
+
+def _named_readings(names: tuple[str, ...]) -> list[tuple[str, datetime]]:
+    """Signal and second of the names that are built like reading IDs."""
+    found = []
+    for name in names:
+        if match := READING_ID.fullmatch(name):
+            try:
+                found.append((match[1], datetime.strptime(match[2], "%Y%m%d%H%M%S").replace(tzinfo=UTC)))
+            except ValueError:
+                continue  # No such time, so no such reading.
+    return found
 
 
 def properties_of(
@@ -562,8 +590,20 @@ def properties_of(
     tables_dir: str,
     names: tuple[str, ...] = ("EngineCtl1", "EngCoolantTemp", "tap v07 can1", "v07-can1"),
 ) -> DataFrame:
-    """Everything the graph says about the individuals with these names."""
-    return graph.properties_of(Fleet(spark, tables_dir).knowledge_graph(), list(names))
+    """Everything the graph says about the individuals with these names.
+
+    The log is read only for names built like reading IDs, and of it only the
+    seconds and signals that they name."""
+    fleet = Fleet(spark, tables_dir)
+    triples = fleet.shared_triples()
+    if found := _named_readings(names):
+        during = F.lit(False)
+        for _, second in found:
+            during = during | ((F.col("ts") >= F.lit(second)) & (F.col("ts") < F.lit(second + timedelta(seconds=1))))
+        obs, shared_ids = fleet.graph_observations([signal for signal, _ in found], during)
+        readings = graph.observation_mapping(obs).triples()
+        triples = graph.union_all([triples, readings.distinct() if shared_ids else readings])
+    return graph.properties_of(triples, list(names))
 
 
 def export_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -650,7 +690,7 @@ def disjointness_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
         inference.property_types(triples, axioms),
         *(inference.object_types(m, axioms) for m in mappings),
     ]
-    rows = [inference.types_with_conflicts(m, closure, axioms, pairs) for m in mappings]
+    rows = [inference.types_with_conflicts(m, closure, axioms, pairs, mappings) for m in mappings]
     all_types = graph.union_all([*types, *(r for r in rows if r is not None)])
     return inference.disjointness_violations(all_types, pairs)
 

@@ -325,7 +325,7 @@ def known_trips(
 ) -> DataFrame:
     """All trips so far. A sensor's trips close in order of time, so those still
     open consist of its kept readings after its last closed trip."""
-    closed = spark.read.schema(TRIPS).parquet(out_path)
+    closed = spark.read.schema(TRIPS).parquet(out_path).drop("batch_id")
     last = closed.groupBy("sensor").agg(F.max("trip_end").alias("last_end"))
     rest = kept.where(F.col("signal") == signal).join(bounded_broadcast(last), "sensor", "left")
     return closed.unionByName(trips(rest.where("last_end is null or ts > last_end"), above, pause))

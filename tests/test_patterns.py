@@ -1,9 +1,11 @@
 """Triple patterns, descriptions and N-Triples text over made-up triples."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from canlens.functions import rdf
 from canlens.operators import graph
+from canlens.plans import jobs
 from canlens.sources.ontology import ontology_triples
 
 from fleet import ts
@@ -22,7 +24,7 @@ def triples(spark):
 
 def test_patterns_join_on_shared_variables_and_tell_text_from_iris(triples):
     def solve(*patterns):
-        return [tuple(r) for r in graph.match_triples(lambda p: triples, list(patterns)).collect()]
+        return [tuple(r) for r in graph.match_triples(lambda p, known: triples, list(patterns)).collect()]
 
     assert solve(("?m", "urn:has", "?s"), ("?s", rdf.RDF_TYPE, "?class")) == [(M, S, "urn:Signal")]
     assert solve(("?s", rdf.RDF_TYPE, "urn:Signal"), ("?m", "?p", "?s")) == [(S, M, "urn:has")]
@@ -75,3 +77,18 @@ def test_the_stored_graph_answers_the_same(spark, data_root):
     assert "PartitionFilters: [isnotnull(p" in found._jdf.queryExecution().toString()
     answers = [sorted(map(tuple, df.collect())) for df in (found, jobs.match_triples(spark, fleet_dir, patterns))]
     assert answers[0] == answers[1] and answers[0]
+
+
+def test_a_reading_is_described_from_its_second_of_the_log(spark, data_root):
+    fleet_dir = f"{data_root}/sf0.001"
+    row = jobs.observation_ids(spark, fleet_dir).where("signal = 'EngSpeed' and value is not null").first()
+    # The second name is like a reading's, but its day does not exist.
+    found = jobs.properties_of(spark, fleet_dir, (row.observation_id, "x_20240230000000_0123456789abcdef", "EngineCtl1"))
+    assert "frame_log" in str(found.inputFiles())
+    values = {(r.s, r.property): r.value for r in found.collect()}
+    reading = rdf.INDIVIDUALS + row.observation_id
+    assert len([s for s, _ in values if s == reading]) == 6
+    assert values[(reading, rdf.SOSA + "hasSimpleResult")] == str(row.value)
+    catalog = jobs.properties_of(spark, fleet_dir, ("EngineCtl1",))
+    assert "frame_log" not in str(catalog.inputFiles())
+    assert {(r.property, r.value) for r in catalog.collect()} > {(rdf.RDF_TYPE, rdf.DBC + "Message")}

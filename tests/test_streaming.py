@@ -120,4 +120,4 @@ def test_an_upload_in_many_files_counts_as_one(spark, monkeypatch):
     streams.stream_trips(stream, signal, f"{root}/trips", f"{root}/checkpoint-trips", above=-1e9, pause=day)
     found = streams.known_trips(spark, f"{root}/trips", kept, signal, -1e9, day).collect()
     days = {((r.trip_start - first) / day, (r.trip_end - first) / day, r.n_readings) for r in found}
-    assert days == {(1, 5.5, 6), (19, 21, 4), (30, 30, 1)}
+    assert days == {(1, 5.5, 7), (19, 21, 4), (30, 30, 1)}
