@@ -216,10 +216,25 @@ def kept_readings(spark: SparkSession, out_path: str) -> DataFrame:
 
 def _settling(kept: DataFrame, delay: timedelta) -> DataFrame:
     """Kept readings by time, with a watermark that follows `settled`. Of several
-    watermarks Spark takes the smallest, unless its policy is changed."""
+    watermarks Spark takes the smallest, unless its policy is changed. Queries on
+    it are started by `_run_settling`."""
     return kept.withWatermark("settled", _interval(delay)).withWatermark("ts", _interval(delay))
 
 
+ONE_STATEFUL_STEP = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
+def _run_settling(spark: SparkSession, writer) -> StreamingQuery:
+    """Runs a query with two watermarks, which Spark allows where only one step
+    keeps state."""
+    before = spark.conf.get(ONE_STATEFUL_STEP)
+    spark.conf.set(ONE_STATEFUL_STEP, "false")
+    try:
+        return _run(writer)
+    finally:
+        spark.conf.set(ONE_STATEFUL_STEP, before)
+
+
 def stream_latest_value(readings: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Keep each sensor's newest reading of each signal (largest time, then
     value). State is one row per (sensor, signal); every batch stores the rows
@@ -271,7 +286,7 @@ def stream_trailing_mean(
         .foreachBatch(_upsert_by_batch(out_path, ["sensor", "signal", "window_start"]))
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer)
+    return _run_settling(kept.sparkSession, writer)
 
 
 def trips(readings: DataFrame, above: float = 0.0, pause: timedelta = timedelta(minutes=15)) -> DataFrame:
@@ -312,7 +327,7 @@ def stream_trips(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    return _run(closed.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint))
+    return _run_settling(kept.sparkSession, closed.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint))
 
 
 def known_trips(
@@ -350,7 +365,7 @@ def stream_window_means(
         .foreachBatch(_upsert_by_batch(out_path, ["window_start", "dbc", "message", "signal"]))
         .option("checkpointLocation", checkpoint)
     )
-    return _run(writer)
+    return _run_settling(kept.sparkSession, writer)
 
 
 def above_window_means(kept: DataFrame, means: DataFrame, length: timedelta, factor: float) -> DataFrame:
@@ -428,4 +443,4 @@ def stream_correlate(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
-    return _run(writer)
+    return _run_settling(kept.sparkSession, writer)
