@@ -109,7 +109,10 @@ RULES: dict[str, Callable[[Texts], np.ndarray]] = {
 
 
 def rule_order(docs: DataFrame, rules: dict = RULES, sample: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """The rules' names, those that reject most per second on a sample first."""
+    """The rules' names, those that reject most per second on a sample first.
+
+    The sample has about `sample` rows from all over docs. Each task measures its
+    own part of it, so no text is moved."""
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seconds, rejected = dict.fromkeys(rules, 1e-9), dict.fromkeys(rules, 0)
@@ -124,7 +127,8 @@ def rule_order(docs: DataFrame, rules: dict = RULES, sample: int = SAMPLE_DOCUME
             {"name": names, "seconds": [seconds[n] for n in names], "rejected": [rejected[n] for n in names]}
         )
 
-    found = docs.select("text").limit(sample).mapInArrow(measure, "name string, seconds double, rejected long")
+    share = min(1.0, sample / max(docs.count(), 1))
+    found = docs.select("text").sample(share, seed=1).mapInArrow(measure, "name string, seconds double, rejected long")
     totals = {r.name: r.gain for r in found.groupBy("name").agg((F.sum("rejected") / F.sum("seconds")).alias("gain")).collect()}
     return sorted(rules, key=lambda name: -totals.get(name, 0))
 
