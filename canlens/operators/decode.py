@@ -21,28 +21,28 @@ from canlens.operators.joins import bounded_broadcast
 DECODED_COLUMNS = ["sensor", "bus", "ts", "ide", "data", "dbc", "message", "signal", "value"]
 
 
-def message_layouts(blocks: DataFrame) -> DataFrame:
-    """One row per message: its key and an array with every signal's field
-    position, length, scaling and the bytes a payload needs to hold it."""
-
-    def field(s: Column) -> Column:
-        le = s["byte_order"] == "LittleEndian"
-        lsb = fx.lowest_bit(s["bit_start"], s["bit_length"], le)
-        return F.struct(
-            s["signal"].alias("signal"),
-            le.alias("le"),
-            lsb.alias("lsb"),
-            s["bit_length"].alias("bit_length"),
-            s["signed"].alias("signed"),
-            s["multiplier"].alias("multiplier"),
-            s["value_offset"].alias("value_offset"),
-            s["min_value"].alias("min_value"),
-            s["max_value"].alias("max_value"),
-            fx.bytes_needed(lsb, s["bit_length"], le).alias("need"),
-        )
+def field_layout(s: Column) -> Column:
+    """What decoding needs of a signal's definition: its field's position and
+    length, its scaling, and the bytes a payload needs to hold it."""
+    le = s["byte_order"] == "LittleEndian"
+    lsb = fx.lowest_bit(s["bit_start"], s["bit_length"], le)
+    return F.struct(
+        s["signal"].alias("signal"),
+        le.alias("le"),
+        lsb.alias("lsb"),
+        s["bit_length"].alias("bit_length"),
+        s["signed"].alias("signed"),
+        s["multiplier"].alias("multiplier"),
+        s["value_offset"].alias("value_offset"),
+        s["min_value"].alias("min_value"),
+        s["max_value"].alias("max_value"),
+        fx.bytes_needed(lsb, s["bit_length"], le).alias("need"),
+    )
+
 
-    fields = F.transform("signal_defs", field)
-    return blocks.select("dbc", "message", "frame_id", "data_length", fields.alias("fields")).withColumns(
+def with_byte_orders(layouts: DataFrame) -> DataFrame:
+    """Adds which byte orders the fields of each layout use."""
+    return layouts.withColumns(
         {
             "any_le": F.exists("fields", lambda f: f["le"]),
             "any_be": F.exists("fields", lambda f: ~f["le"]),
@@ -50,6 +50,12 @@ def message_layouts(blocks: DataFrame) -> DataFrame:
     )
 
 
+def message_layouts(blocks: DataFrame) -> DataFrame:
+    """One row per message: its key and an array with every signal's layout."""
+    fields = F.transform("signal_defs", field_layout)
+    return with_byte_orders(blocks.select("dbc", "message", "frame_id", "data_length", fields.alias("fields")))
+
+
 def matchable(typed: DataFrame, match_bus: bool = True) -> DataFrame:
     """Frames that can match a message: a time, a valid ID and (when matching
     by bus) a bus."""
@@ -221,3 +227,15 @@ def write_observations(decoded: DataFrame, path: str) -> None:
         .partitionBy("date")
         .parquet(path)
     )
+
+
+def replace_days(readings: DataFrame, path: str) -> None:
+    """Replace the stored readings of the days (`date`) in `readings`, which may
+    come from the same table. Other days' files stay as they are."""
+    (
+        readings.sortWithinPartitions("date", "signal", "ts")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(path)
+    )

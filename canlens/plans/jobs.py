@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canlens.functions import rdf
-from canlens.operators import analytics, decode, dictionaries, fields, graph, inference, quality, quantiles, segments, sequences, timing
+from canlens.operators import analytics, corrections, decode, dictionaries, fields, graph, inference, quality, quantiles, segments, sequences, timing
 from canlens.operators.catalog import Catalog, missing_dictionaries, unknown_units
 from canlens.plans import questions as cq
 from canlens.session import checkpoint_dir, ensure_utc, output_dir
@@ -351,6 +351,15 @@ def decode_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(decoded.schema).parquet(path).select(*decode.DECODED_COLUMNS)
 
 
+def apply_catalog_corrections(spark: SparkSession, tables_dir: str, changed: list[corrections.Correction]) -> DataFrame:
+    """Correct the encodings that build_catalog stored and the readings that
+    decode_signals stored, rewriting only days with changed readings. Returns
+    how many readings changed by day and signal, with their means."""
+    fleet = Fleet(spark, tables_dir)
+    encodings = f"{fleet.out('catalog')}/catalog_encodings"
+    return corrections.apply_corrections(spark, changed, fleet.out("observations"), encodings, fleet.out("corrections"))
+
+
 def decode_signals_any_bus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Fleet(spark, tables_dir).decoded(match_bus=False).select(*decode.DECODED_COLUMNS)
 
