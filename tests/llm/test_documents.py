@@ -47,6 +47,29 @@ def test_repeated_lines(docs, texts, unkeyed, no_docs):
     assert lines.line_report(unkeyed).count() == 6 and lines.line_report(no_docs).count() == 0
 
 
+def test_lines_of_repeated_and_missing_doc_ids(spark):
+    long, other = "a" * 40, "B" * 45
+    rows = [(1, f"{long}\nx"), (2, f"{long}\n{long}"), (2, f"y\n{long}"), (2, f"y\n{long}"), (None, f"{long}\nz\n{other}")]
+    rows += [(None, other)] * 4 + [(None, None), (3, "")]
+    cleaned = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    expected = [(1, "x"), (2, f"{long}\n{long}"), (2, f"y\n{long}"), (2, f"y\n{long}"), (None, f"z\n{other}")]
+    assert sorted(map(repr, map(tuple, cleaned.collect()))) == sorted(map(repr, expected + rows[5:]))
+
+
+@pytest.mark.parametrize("batches", [1, 3, 9])
+def test_each_batch_adds_only_new_lines(spark, batches):
+    # Line k stands in every document from k on, and in each of them twice.
+    name = lambda k: f"line {k} ".ljust(50, "-")
+    rows = [(d, "\n".join(name(k) for k in range(d + 1)) + "\n" + "\n".join(name(k) for k in range(d + 1))) for d in range(30)]
+    rows += [(100 + d, name(d)) for d in range(0, 30, 2)]
+    got = by_id(lines.line_report(spark.createDataFrame(rows, "doc_id long, text string"), batches=batches))
+    repeated = {k: 100 + k if k % 2 == 0 else 29 for k in range(30) if 30 - k + (k % 2 == 0) >= 5}
+    for d, text in rows:
+        own = text.split("\n")
+        kept = [x for x in own if repeated.get(int(x.split()[1]), d) == d]
+        assert tuple(got[d]) == (d, len(own), len(own) - len(kept), digest("\n".join(kept)))
+
+
 @pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (2, 50)])
 def test_similar_documents(docs, texts, width, percent):
     sets = []
