@@ -82,8 +82,10 @@ def _repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame
     keys = F.transform(lines, lambda line: line_key(line, min_chars))
     keyed = stored(docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), keys.alias("keys")), "line-keys")
     counts = keyed.select(F.explode(F.array_distinct("keys")).alias("key")).where("key is not null").groupBy("key").count()
+    # Stored, so that the join below has plain shuffles on both sides and can split very common lines.
+    repeated = stored(counts.where(F.col("count") >= min_docs).select("key"), "repeated-keys")
     placed = keyed.select("doc_id", "text_hash", F.posexplode("keys").alias("place", "key")).where("key is not null")
-    return stored(placed.join(counts.where(F.col("count") >= min_docs).select("key"), "key"), "repeated-lines")
+    return stored(placed.join(repeated, "key"), "repeated-lines")
 
 
 def _batches(lines: DataFrame, batches: int) -> list[DataFrame]:
