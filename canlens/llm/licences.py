@@ -1,13 +1,13 @@
 """Finds licence statements in documents, and which licence they grant.
 
-A paragraph is a run of lines with words; comment marks are no words. Where it
-resembles one of the notices below, that passage is cut out, else all of it is
-cut into pieces. A logistic regression over word unigrams and bigrams, trained
-on notices and ordinary pieces, names the licence family of each or calls it
-unknown. How sure it must be is set on the ordinary pieces of all documents. A
-predicted family counts only if the passage also holds most of one of its
-notices and the family's own words. Version and variant are read from the
-passage; if they are missing or not known, the family alone is named.
+A paragraph is a run of lines with words; comment marks are no words. All
+paragraphs are cut into pieces, and a logistic regression over word unigrams and
+bigrams, trained on notices and ordinary pieces, tells for each piece which licence
+families are likelier than none. How sure it must be is set on the ordinary pieces
+of all documents. A predicted family counts only if its notices confirm it: a
+passage there must hold most of one, and the family's own words. Version and
+variant are read from the passage; if they are missing or not known, the family
+alone is named.
 """
 
 from __future__ import annotations
@@ -115,9 +115,12 @@ TRAINING_DOCUMENTS = 1000
 # Copies of each notice to train on, each without about a tenth of its words.
 VARIANTS = 40
 FEATURES = 1 << 12
-# Words of an ordinary piece.
+# Words of a piece, and how many of them the next piece shares.
 PIECE = 32
-# The share of a notice's bigrams that a passage must hold, and from which on its paragraph isn't ordinary.
+OVERLAP = 8
+# A family is predicted if it is at least this sure against no licence.
+LOWEST_CHANCE = 0.5
+# The share of a notice's bigrams that a passage must hold, and from which on a piece isn't ordinary.
 CONFIRMING_SHARE = 0.6
 RESEMBLING_SHARE = 0.3
 
@@ -174,15 +177,34 @@ def _window(length):
     return length + length / 4
 
 
-def passages_of(paragraphs: DataFrame) -> DataFrame:
-    """What to classify: doc_id, line, words, notice (its family) and share.
+def pieces_of(paragraphs: DataFrame) -> DataFrame:
+    """All paragraphs in pieces: doc_id, paragraph (the number of its first line),
+    first (the place of the piece's first word) and words; and around, the piece
+    with so many words before (from place `begin`) and after it that notices which
+    touch it are whole, with the lines of these words."""
+    reach = math.ceil(_notices()[3])
+    numbers = F.flatten(F.transform("lines", lambda own: F.array_repeat(own["line"], F.size(own["words"]))))
+    texts = paragraphs.select(
+        "doc_id", F.col("lines")[0]["line"].alias("paragraph"), F.flatten("lines.words").alias("text"), numbers.alias("numbers")
+    )
 
-    A passage that resembles a notice begins on `line`; of overlapping ones the
-    most similar counts. Other paragraphs give pieces without line and notice.
-    """
+    def piece(first: Column) -> Column:
+        begin = F.greatest(first - reach, F.lit(0))
+        length = first + PIECE + reach - begin
+        around, lines = (F.slice(c, begin + 1, length).alias(name) for c, name in (("text", "around"), ("numbers", "lines")))
+        return F.struct(first.alias("first"), begin.alias("begin"), F.slice("text", first + 1, PIECE).alias("words"), around, lines)
+
+    firsts = F.sequence(F.lit(0), F.greatest(F.size("text") - OVERLAP - 1, F.lit(0)), F.lit(PIECE - OVERLAP))
+    return texts.select("doc_id", "paragraph", F.explode(F.transform(firsts, piece)).alias("p")).select("doc_id", "paragraph", "p.*")
+
+
+def with_passages(pieces: DataFrame, families: Column) -> DataFrame:
+    """Adds passages: where, in or beside a piece, the text resembles a notice of
+    these families. Each has its place in the paragraph, the share of the notice's
+    bigrams it holds, its family (notice), the line it begins on, and its text."""
     notices, known, fewest, longest = _notices()
-    texts = paragraphs.select("doc_id", "lines", F.flatten("lines.words").alias("words"))
-    texts = texts.select("*", bigrams(F.col("words")).alias("bigrams"))
+    texts = pieces.select("*", F.filter(notices, lambda n: F.array_contains(families, n["family"])).alias("notices"))
+    texts = texts.select("*", bigrams(F.col("around")).alias("bigrams"))
     places = F.filter(F.transform("bigrams", lambda b, k: F.when(b.isin(known), k)), lambda k: k.isNotNull())
     texts = texts.select("*", places.alias("places"))
 
@@ -194,34 +216,27 @@ def passages_of(paragraphs: DataFrame) -> DataFrame:
             wide, exact = held(_window(n["length"]).cast("int")).alias("share"), held(n["length"] - 1).alias("exact")
             return F.struct(wide, exact, n["length"].alias("length"), n["family"].alias("notice"), place.alias("place"))
 
-        return F.array_max(F.transform(notices, share))
-
-    dense = F.filter("places", lambda p, k: F.get("places", k + fewest - 1) - p < longest)
-    alike = F.filter(F.transform(dense, compare), lambda x: x["share"] >= RESEMBLING_SHARE)
-
-    def choose(chosen: Column, new: Column) -> Column:
-        last = F.get(chosen, F.size(chosen) - 1)
-        apart = last.isNull() | (new["place"] >= last["place"] + last["length"])
-        better = F.concat(F.slice(chosen, 1, F.greatest(F.size(chosen) - 1, F.lit(0))), F.array(new))
-        # Of places with the same share, a notice begins at the last one that needs the fewest words added.
-        closer = F.struct(new["share"], new["exact"]) >= F.struct(last["share"], last["exact"])
-        return F.when(apart, F.concat(chosen, F.array(new))).when(closer, better).otherwise(chosen)
-
-    none = F.array().cast("array<struct<share:double,exact:double,length:int,notice:int,place:int>>")
-    texts = texts.select("doc_id", "lines", "words", F.aggregate(alike, none, choose).alias("alike"))
+        return F.array_max(F.transform("notices", share))
 
     def passage(x: Column) -> Column:
-        lines = F.flatten(F.transform("lines", lambda own: F.array_repeat(own["line"], F.size(own["words"]))))
-        words = F.slice("words", x["place"] + 1, _window(x["length"]).cast("int"))
-        return F.struct(F.get(lines, x["place"]).alias("line"), words.alias("words"), x["notice"].alias("notice"), x["share"].alias("share"))
+        text = F.array_join(F.slice("around", x["place"] + 1, _window(x["length"]).cast("int")), " ")
+        rest = (x[name].alias(name) for name in ("share", "exact", "length", "notice"))
+        return F.struct((F.col("begin") + x["place"]).alias("place"), *rest, F.get("lines", x["place"]).alias("line"), text.alias("text"))
+
+    dense = F.filter("places", lambda p, k: F.get("places", k + fewest - 1) - p < longest)
+    near = F.filter(dense, lambda p: (F.col("begin") + p).between(F.col("first") - longest, F.col("first") + PIECE - 1))
+    texts = texts.select("*", F.filter(F.transform(near, compare), lambda x: x["share"] >= RESEMBLING_SHARE).alias("alike"))
+    return texts.select(*pieces.columns, F.transform("alike", passage).alias("passages"))
 
-    def piece(start: Column) -> Column:
-        nothing = (F.lit(None).cast(kind).alias(name) for name, kind in (("notice", "int"), ("share", "double")))
-        return F.struct(F.lit(None).cast("int").alias("line"), F.slice("words", start, PIECE).alias("words"), *nothing)
 
-    pieces = F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(PIECE)), piece)
-    found = F.when(F.size("alike") > 0, F.transform("alike", passage)).otherwise(pieces)
-    return texts.select("doc_id", F.explode(found).alias("p")).select("doc_id", "p.*")
+def _choose(chosen: Column, new: Column) -> Column:
+    """Of passages in order of place, the most similar of those that overlap."""
+    last = F.get(chosen, F.size(chosen) - 1)
+    apart = last.isNull() | (new["place"] >= last["place"] + last["length"])
+    better = F.concat(F.slice(chosen, 1, F.greatest(F.size(chosen) - 1, F.lit(0))), F.array(new))
+    # Of places with the same share, a notice begins at the last one that needs the fewest words added.
+    closer = F.struct(new["share"], new["exact"]) >= F.struct(last["share"], last["exact"])
+    return F.when(apart, F.concat(chosen, F.array(new))).when(closer, better).otherwise(chosen)
 
 
 def _with_features(df: DataFrame) -> DataFrame:
@@ -230,12 +245,24 @@ def _with_features(df: DataFrame) -> DataFrame:
 
 
 def training_rows(paragraphs: DataFrame) -> DataFrame:
-    """family and words: notices without some of their words, and up to
-    TRAINING_PIECES ordinary pieces, chosen by hash."""
+    """family and words: notices without some of their words, half of them amid
+    ordinary words, and up to TRAINING_PIECES ordinary pieces, chosen by hash."""
+    every = F.array(*(F.lit(k) for k in range(1, len(FAMILIES))))
+    ordinary = with_passages(pieces_of(paragraphs), every).where(F.size("passages") == 0).select("words")
+    ordinary = stored(ordinary.orderBy(F.xxhash64("words")).limit(TRAINING_PIECES), "ordinary-pieces")
+    amid = ordinary.groupBy((2 * F.pmod(F.xxhash64("words"), F.lit(VARIANTS // 2)) + 1).alias("v")).agg(F.max("words").alias("amid"))
     notices = notice_table(paragraphs.sparkSession).withColumn("v", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS - 1))))
     kept = F.filter("words", lambda w, k: (F.col("v") == 0) | (F.pmod(F.xxhash64(w, k, F.col("v")), F.lit(10)) > 0))
-    ordinary = passages_of(paragraphs).where("notice is null").select(F.lit(0), "words")
-    return notices.select("family", kept.alias("words")).union(ordinary.orderBy(F.xxhash64("words")).limit(TRAINING_PIECES))
+    notices = notices.select("family", "v", kept.alias("words")).join(amid, "v", "left")
+    before, after = (F.coalesce(F.slice("amid", start, PIECE // 2), F.array().cast("array<string>")) for start in (1, PIECE // 2 + 1))
+    # A piece of that text with all of the notice, or with nothing else if the notice is longer.
+    whole = F.size(before) + F.size("words") - PIECE
+    low, high = F.least(F.size(before), F.greatest(whole, F.lit(0))), F.greatest(F.size(before), whole)
+    first = low + F.pmod(F.xxhash64("words", "v"), high - low + 1).cast("int")
+    piece = F.slice(F.concat(before, "words", after), first + 1, PIECE)
+    return notices.select("family", F.when(F.col("amid").isNull(), F.col("words")).otherwise(piece).alias("words")).union(
+        ordinary.select(F.lit(0), "words")
+    )
 
 
 def sample_of(docs: DataFrame) -> DataFrame:
@@ -249,23 +276,25 @@ def train(rows: DataFrame) -> LicenceModel:
     """Fits the regression; the threshold is the lowest that calibrate may set."""
     # A few thousand rows, in one partition so that an iteration is one short task.
     rows = _with_features(stored(rows.coalesce(1), "licence-training"))
-    return LicenceModel(LogisticRegression(labelCol="family", maxIter=20, regParam=1e-3, family="multinomial").fit(rows), 0.5)
+    return LicenceModel(LogisticRegression(labelCol="family", maxIter=20, regParam=1e-3, family="multinomial").fit(rows), LOWEST_CHANCE)
+
 
+def score(pieces: DataFrame, model: LicenceModel) -> DataFrame:
+    """The pieces with the families that are likelier than no licence, each with its
+    chance against none, and the best chance of any family (known). Words are kept
+    only where a family is predicted."""
+    scored = model.regression.transform(_with_features(pieces)).withColumn("all", vector_to_array("probability"))
 
-def score(passages: DataFrame, model: LicenceModel) -> DataFrame:
-    """The passages with family, known (how surely it is a licence) and probability."""
-    chances = vector_to_array("probability")
-    scored = model.regression.transform(_with_features(passages)).withColumn("chances", chances)
-    text = F.when(F.col("notice").isNotNull(), F.array_join("words", " "))
+    def against_none(p: Column, k: Column) -> Column:
+        return F.struct((p / F.greatest(p + F.col("all")[0], F.lit(1e-300))).alias("chance"), (k + 1).alias("family"))
+
+    scored = scored.withColumn("chances", F.transform(F.slice("all", 2, len(FAMILIES)), against_none))
+    scored = scored.withColumn("known", F.array_max("chances")["chance"])
+    likely = F.col("known") >= LOWEST_CHANCE
     return scored.select(
-        "doc_id",
-        "line",
-        "notice",
-        "share",
-        text.alias("text"),
-        F.col("prediction").cast("int").alias("family"),
-        (1 - F.col("chances")[0]).alias("known"),
-        F.array_max("chances").alias("probability"),
+        "doc_id", "paragraph", "first", "begin", "known",
+        F.when(likely, F.filter("chances", lambda c: c["chance"] >= LOWEST_CHANCE)).alias("predicted"),
+        *(F.when(likely, F.col(c)).alias(c) for c in ("around", "lines")),
     )
 
 
@@ -297,14 +326,27 @@ def _licence(family: str) -> Column:
     return F.when(known, F.concat(name, F.lit("-"), version)).otherwise(name) if versions else name
 
 
-def statements(scored: DataFrame, model: LicenceModel) -> DataFrame:
+def confirmed(compared: DataFrame) -> DataFrame:
+    """The passages of the predicted families, each once: doc_id, line, text, notice
+    (its family), share, and chance, the best that a piece of its paragraph gives."""
+    passages = F.array_sort(F.array_distinct(F.flatten(F.collect_list("passages"))))
+    found = compared.where(F.size("passages") > 0).groupBy("doc_id", "paragraph").agg(
+        passages.alias("passages"), F.flatten(F.collect_list("predicted")).alias("predicted")
+    )
+    none = F.array().cast(compared.schema["passages"].dataType)
+    found = found.select("doc_id", "predicted", F.explode(F.aggregate("passages", none, _choose)).alias("p"))
+    chance = F.array_max(F.filter("predicted", lambda c: c["family"] == F.col("p.notice")))["chance"]
+    return found.select("doc_id", "p.line", "p.text", "p.notice", "p.share", chance.alias("chance"))
+
+
+def statements(passages: DataFrame, model: LicenceModel) -> DataFrame:
     """The passages that state a licence, with its name."""
-    sure = scored.where((F.col("share") >= CONFIRMING_SHARE) & (F.col("family") == F.col("notice")) & (F.col("known") >= model.threshold))
+    sure = passages.where((F.col("share") >= CONFIRMING_SHARE) & (F.col("chance") >= model.threshold))
     licence = F.lit(None).cast("string")
     for k, family in enumerate(NOTICES, 1):
-        licence = F.when((F.col("family") == k) & _holds(OWN_WORDS[family]), _licence(family)).otherwise(licence)
+        licence = F.when((F.col("notice") == k) & _holds(OWN_WORDS[family]), _licence(family)).otherwise(licence)
     named = sure.withColumn("licence", licence).where("licence is not null")
-    return named.select("doc_id", F.col("line").alias("paragraph"), "licence", "probability", F.col("share").alias("notice_share"))
+    return named.select("doc_id", F.col("line").alias("paragraph"), "licence", F.col("chance").alias("probability"), F.col("share").alias("notice_share"))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -316,5 +358,11 @@ def find_licences(docs: DataFrame) -> DataFrame:
     paragraphs of docs; without any, it knows only the notices.
     """
     model = train(training_rows(paragraphs_of(sample_of(docs))))
-    scored = stored(score(passages_of(paragraphs_of(docs)), model), "licence-scores")
-    return statements(scored, calibrate(model, scored))
+    # A number for each row tells apart rows with the same doc_id; it is stored with the scores.
+    rows = docs.select(F.struct(F.monotonically_increasing_id().alias("row"), "doc_id").alias("doc_id"), "text")
+    scored = stored(score(pieces_of(paragraphs_of(rows)), model), "licence-scores")
+    likely = F.col("known") >= LOWEST_CHANCE
+    compared = stored(with_passages(scored.where(likely), F.col("predicted.family")), "licence-passages")
+    ordinary = scored.where(~likely).select(F.lit(None).cast("int").alias("notice"), "known")
+    model = calibrate(model, ordinary.union(compared.select(F.get("passages", F.lit(0))["notice"], "known")))
+    return statements(confirmed(compared), model).withColumn("doc_id", F.col("doc_id.doc_id"))

@@ -292,6 +292,28 @@ def test_versions_and_variants_are_told_apart(spark, docs):
     assert {(r.doc_id, r.licence) for r in found} == {(3000 + k, name) for k, name in enumerate(stated.values()) if name}
 
 
+def test_licences_of_odd_tables(spark, docs, no_docs):
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    # Notices at every distance from the borders of pieces, two in one line, repeated rows and rows without doc_id.
+    rows = [(4000 + k, "a " * k + mit + " b" * (70 - k)) for k in range(0, 70, 3)]
+    rows += [(5000, f"{mit} {apache}"), (5001, mit), (5001, mit), (None, apache), (None, apache), (None, None), (5002, "")]
+    both = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = sorted(((r.doc_id or 0, r.licence) for r in licences.find_licences(both).collect()))
+    expected = [(d or 0, name) for d, text in rows for notice, name in ((mit, "MIT"), (apache, "Apache-2.0")) if notice in (text or "")]
+    assert found == sorted(expected)
+    assert licences.find_licences(no_docs).count() == 0
+
+
+def test_only_predicted_families_are_compared(spark):
+    from pyspark.sql import functions as F
+
+    rows = spark.createDataFrame([(1, "Released under the MIT License.")], "doc_id long, text string")
+    pieces = licences.pieces_of(licences.paragraphs_of(rows))
+    families = {name: F.array(F.lit(licences.FAMILIES.index(name))) for name in ("MIT", "MPL")}
+    found = {name: licences.with_passages(pieces, family).first().passages for name, family in families.items()}
+    assert max(p.share for p in found["MIT"]) == 1 and all(p.share < licences.CONFIRMING_SHARE for p in found["MPL"])
+
+
 def test_the_whole_table_sets_the_cut_off(spark):
     from pyspark.sql import functions as F
 
