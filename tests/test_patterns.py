@@ -1,5 +1,7 @@
 """Triple patterns, descriptions and N-Triples text over made-up triples."""
 
+import gzip
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +47,19 @@ def test_ntriples_text_reads_back_as_the_same_triples(spark, triples):
     assert {tuple(r) for r in back.collect()} == {tuple(r) for r in triples.collect()}
 
 
+def test_graph_text_takes_little_room(spark, tmp_path):
+    # Made-up readings: their IRIs repeat as those of the graph do.
+    lines = spark.range(2000).selectExpr("concat('<http://example.org/individuals#Tür_', id div 6, '> <urn:p> \"', id, '\" .') AS line").coalesce(1)
+    path = f"{tmp_path}/text"
+    graph.write_text(lines.limit(1), path)
+    graph.write_text(lines, path)
+    files = list((tmp_path / "text").glob("part-*"))
+    text = b"".join(gzip.decompress(f.read_bytes()) for f in files).decode("utf-8")
+    assert text.splitlines() == [r.line for r in lines.collect()]
+    assert sum(f.stat().st_size for f in files) < len(text) / 5
+    assert {r.value for r in spark.read.text(path).collect()} == set(text.splitlines())
+
+
 def test_properties_in_use_are_those_of_the_graph(spark):
     from canlens.plans import questions
 
