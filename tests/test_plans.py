@@ -49,3 +49,8 @@ def test_decode_without_broadcast_gives_the_same_rows(spark, data_root, monkeypa
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     assert got == want
+
+
+def test_the_graph_moves_each_frame_once(spark, data_root):
+    for job in (jobs.triples_observations, jobs.triples_frames):
+        assert "RoundRobinPartitioning" not in _plan(job(spark, f"{data_root}/sf0.001"))
