@@ -54,3 +54,9 @@ def test_decode_without_broadcast_gives_the_same_rows(spark, data_root, monkeypa
 def test_the_graph_moves_each_frame_once(spark, data_root):
     for job in (jobs.triples_observations, jobs.triples_frames):
         assert "RoundRobinPartitioning" not in _plan(job(spark, f"{data_root}/sf0.001"))
+
+
+def test_tasks_that_make_triples_get_few_frames(spark, data_root, monkeypatch):
+    monkeypatch.setattr(jobs, "FRAMES_PER_TASK", 20)
+    fleet = jobs.Fleet(spark, f"{data_root}/sf0.001")
+    assert fleet.fanout_partitions >= fleet.raw_frame_log.count() / 20
