@@ -94,6 +94,28 @@ def test_the_stored_graph_answers_the_same(spark, data_root):
     assert answers[0] == answers[1] and answers[0]
 
 
+def test_stored_subjects_are_counted_where_they_lie(spark, triples, tmp_path):
+    # Made-up individuals, of which two have several objects.
+    more = spark.range(50).selectExpr("concat('urn:', id div 2) AS s", "if(id < 40, 'urn:p', 'urn:q') AS p", "string(id) AS o", "'@en' AS o_type")
+    both = triples.union(more)
+    path = f"{tmp_path}/graph"
+    graph.store_graph(both, [], path)
+    stored = graph.read_graph(spark, path)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, both.collect()))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    want = both.groupBy("p").agg(F.count("*"), F.countDistinct("s"), F.countDistinct("o", F.coalesce("o_type", F.lit("")))).collect()
+    try:
+        for rows in ("1", "3", "1000"):
+            spark.conf.set(setting, rows)
+            counts = graph.property_counts(stored)
+            assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, want))
+    finally:
+        spark.conf.set(setting, before)
+    # Counting both kinds at once would repeat every triple for each of them.
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_reading_is_described_from_its_second_of_the_log(spark, data_root):
     fleet_dir = f"{data_root}/sf0.001"
     row = jobs.observation_ids(spark, fleet_dir).where("signal = 'EngSpeed' and value is not null").first()
