@@ -1,8 +1,12 @@
 """Plan shape: decoding runs without a shuffle or Python, and time filters
 reach the Parquet scan."""
 
+import pytest
+
 from canlens.plans import jobs
 
+from fleet import BRAKES_FRAME, fleet_tables, ts
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -51,12 +55,28 @@ def test_decode_without_broadcast_gives_the_same_rows(spark, data_root, monkeypa
     assert got == want
 
 
-def test_the_graph_moves_each_frame_once(spark, data_root):
+@pytest.fixture(scope="module")
+def made_up_fleet(spark, tmp_path_factory):
+    """A folder with 100 made-up frames, one every ten minutes."""
+    folder = tmp_path_factory.mktemp("fleet")
+    frames = [("raw/x.csv", ts(n // 6 % 24, n % 6 * 10, n // 144), "busA", "1A3", BRAKES_FRAME) for n in range(100)]
+    for name, table in fleet_tables(spark, frames).items():
+        table.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def test_the_graph_moves_each_frame_once(spark, made_up_fleet):
     for job in (jobs.triples_observations, jobs.triples_frames):
-        assert "RoundRobinPartitioning" not in _plan(job(spark, f"{data_root}/sf0.001"))
+        assert "RoundRobinPartitioning" not in _plan(job(spark, made_up_fleet))
 
 
-def test_tasks_that_make_triples_get_few_frames(spark, data_root, monkeypatch):
-    monkeypatch.setattr(jobs, "FRAMES_PER_TASK", 20)
-    fleet = jobs.Fleet(spark, f"{data_root}/sf0.001")
-    assert fleet.fanout_partitions >= fleet.raw_frame_log.count() / 20
+def test_tasks_that_make_triples_get_few_frames(spark, made_up_fleet, monkeypatch):
+    monkeypatch.setattr(jobs, "FRAMES_PER_TASK", 1)
+    assert jobs.Fleet(spark, made_up_fleet).fanout_partitions == 100
+
+
+def test_tasks_that_sort_readings_get_few_frames(spark, made_up_fleet, monkeypatch):
+    monkeypatch.setattr(jobs, "FRAMES_PER_TASK", 2)
+    fleet = jobs.Fleet(spark, made_up_fleet)
+    assert fleet.frames_to_store.rdd.getNumPartitions() == 50
+    assert fleet.readings_to_store().count() == 500
