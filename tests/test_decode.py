@@ -5,6 +5,7 @@ from canlens import schemas
 from canlens.functions import frames as fx
 from canlens.operators.catalog import Catalog
 from canlens.operators.decode import decode_signals, readings
+from canlens.operators.quality import out_of_range_readings
 from canlens.sources.frames import typed_frames
 
 from fleet import BRAKES_FRAME, ROTOR_FRAME, fleet_tables, ts
@@ -109,6 +110,14 @@ def test_repeated_frames_repeat_rows_and_sensor_comes_from_path(spark):
     assert {r["sensor"] for r in rows} == {"tap A"}
 
 
+def test_filters_on_values_do_not_decode_again(spark):
+    """Code that decodes once for each use of the value is too long for the JVM to compile."""
+    found = out_of_range_readings(_decode(spark, [("a.csv", ts(10, 0, 0), "busA", "1A3", BRAKES_FRAME)]))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("shiftleft" in line for line in filters)
+
+
 def test_frame_typing(spark):
     df = spark.createDataFrame(
         [("a/b.csv", ts(1, 0, 0), "busA", "00000123", ""), ("a\\c d.csv.csv", None, None, " 12", "0g")],
