@@ -118,6 +118,14 @@ def test_filters_on_values_do_not_decode_again(spark):
     assert filters and not any("shiftleft" in line for line in filters)
 
 
+def test_hex_digits_are_checked_in_every_place(spark):
+    texts = ["", "0", "g0", "0g", "1z3", "12\n", "éé", "/0", "0:", "@A", "`a", "aF09", "123456789", None]
+    df = spark.createDataFrame([(text,) for text in texts], "x string")
+    checked = df.select(fx.valid_id(F.col("x")), fx.valid_payload(F.col("x")))
+    assert "RLIKE" not in checked._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(row) for row in checked.collect()] == [(False, True), (True, False), *[(False, False)] * 9, (True, True), (False, False), (False, False)]
+
+
 def test_frame_typing(spark):
     df = spark.createDataFrame(
         [("a/b.csv", ts(1, 0, 0), "busA", "00000123", ""), ("a\\c d.csv.csv", None, None, " 12", "0g")],
