@@ -85,3 +85,10 @@ def test_frame_triples_skip_nulls_and_merge_buses(spark):
     assert subjects == {"http://example.org/message_log/123/2024-01-15T10%3A00%3A00.500000/0F"}
     assert sum(1 for r in rows if r["p"] == DBC + "observedOn") == 2
     assert sum(1 for r in rows if r["p"] == rdf.RDF_TYPE) == 1
+
+
+def test_a_subject_is_made_once_for_all_its_triples(spark):
+    log = spark.createDataFrame([("a.csv", None, "busA", "1A3", "05")], schemas.FRAME_LOG)
+    plan = graph.triples_frames(log)._jdf.queryExecution().optimizedPlan().toString()
+    for_each_triple = plan[: plan.index("Generate")]
+    assert "message_log" not in for_each_triple
