@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from canlens.operators import quantiles, segments, sequences, timing
 from canlens.plans import jobs
@@ -118,6 +119,35 @@ def test_segments_go_on_over_days(spark):
     assert sum(r.signal == "line" for r in found) == 1
 
 
+def test_long_segments_need_few_rounds(spark, tmp_path):
+    """A made-up steady signal of 300 days, and one with steps that last for weeks."""
+    hour = 3_600_000_000
+    series = {
+        "steady": [(k * hour, 20.0 + k % 2) for k in range(0, 7200, 11)],
+        "steps": [(k * hour, 50.0 * (k // 1000)) for k in range(0, 7200, 11)],
+    }
+    rows = [("s", "d", "m", name, START + timedelta(microseconds=us), v, 0) for name, own in series.items() for us, v in own]
+    errors = spark.createDataFrame([("d", "m", name, 4.0) for name in series], "dbc string, message string, signal string, max_error double")
+    found = segments.signal_segments(spark.createDataFrame(rows, READINGS), errors, str(tmp_path)).collect()
+    for name, own in series.items():
+        check_segments(sorted((r for r in found if r.signal == name), key=lambda r: r.start_ts), own, 4.0)
+    assert len(list(tmp_path.glob("round*"))) + len(list(tmp_path.glob("rounds/*=*"))) <= 6
+
+
+def test_long_parts_are_cut_between_times(spark, tmp_path):
+    """A made-up fast signal, with several readings at each time."""
+    own = [(k * 1000, round(100 * math.sin(k / 900), 3)) for k in range(30_000)]
+    frame = spark.range(90_000).select(
+        F.lit("s").alias("sensor"), F.lit("d").alias("dbc"), F.lit("m").alias("message"), F.lit("fast").alias("signal"),
+        F.timestamp_micros(F.lit((START - datetime(1970, 1, 1)) // timedelta(microseconds=1)) + F.floor(F.col("id") / 3) * 1000).alias("ts"),
+        (F.round(100 * F.sin(F.floor(F.col("id") / 3) / 900), 3) - F.col("id") % 3).alias("value"),
+    )
+    errors = spark.createDataFrame([("d", "m", "fast", 2.0)], "dbc string, message string, signal string, max_error double")
+    found = segments.signal_segments(frame, errors, str(tmp_path)).collect()
+    assert spark.read.parquet(f"{tmp_path}/parts").count() > 1
+    check_segments(sorted(found, key=lambda r: r.start_ts), own, 2.0)
+
+
 def pearson(pairs):
     xs, ys = zip(*pairs)
     if len(set(xs)) < 2 or len(set(ys)) < 2:
