@@ -80,3 +80,13 @@ def test_tasks_that_sort_readings_get_few_frames(spark, made_up_fleet, monkeypat
     fleet = jobs.Fleet(spark, made_up_fleet)
     assert fleet.frames_to_store.rdd.getNumPartitions() == 50
     assert fleet.readings_to_store().count() == 500
+
+
+def test_a_busy_quarter_of_an_hour_is_sorted_in_several_tasks(spark, tmp_path, monkeypatch):
+    # 300 made-up frames of one upload, one every three seconds.
+    monkeypatch.setattr(jobs, "FRAMES_PER_TASK", 10)
+    frames = [("raw/x.csv", ts(1, n // 20, n % 20 * 3), "busA", "1A3", BRAKES_FRAME) for n in range(300)]
+    for name, table in fleet_tables(spark, frames).items():
+        table.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    sizes = jobs.Fleet(spark, str(tmp_path)).frames_to_store.rdd.glom().map(len).collect()
+    assert sum(sizes) == 300 and max(sizes) <= 100
