@@ -121,3 +121,27 @@ def test_an_upload_in_many_files_counts_as_one(spark, monkeypatch):
     found = streams.known_trips(spark, f"{root}/trips", kept, signal, -1e9, day).collect()
     days = {((r.trip_start - first) / day, (r.trip_end - first) / day, r.n_readings) for r in found}
     assert days == {(1, 5.5, 7), (19, 21, 4), (30, 30, 1)}
+
+
+def test_many_uploads_fit_one_batch_and_all_their_frames_count(spark):
+    """Of 1,200 made-up uploads only the wanted signal is kept, and a frame without
+    it still makes later uploads late."""
+    root = tempfile.mkdtemp(prefix="canlens-stream-")
+    t = fleet_tables(spark, [])
+    cat = Catalog(t["dbc_files"], t["deployments"], t["unit_maps"])
+
+    def run():
+        frames = streams.frame_stream(spark, f"file://{root}/landing", fmt="csv")
+        streams.keep_on_time(frames, cat, f"{root}/on-time", f"{root}/checkpoint", timedelta(days=1), ["RotorSpeed"])
+
+    for n in range(1199):
+        _upload(root, f"tap{n}.csv", [f"2024-01-15T10:00:00Z,busA,0cfa011a,{ROTOR_FRAME}"])
+    _upload(root, "tapLast.csv", [f"2024-01-20T10:00:00Z,busA,1A3,{BRAKES_FRAME}"])
+    run()
+    assert len(os.listdir(f"{root}/on-time/kept")) == 1
+    _upload(root, "tapLate.csv", [f"2024-01-{day}T10:00:00Z,busA,0cfa011a,{ROTOR_FRAME}" for day in (18, 19)])
+    run()
+    kept = streams.kept_readings(spark, f"{root}/on-time")
+    assert {r.signal for r in kept.select("signal").distinct().collect()} == {"RotorSpeed"}
+    assert [r.ts.day for r in kept.where("sensor = 'tapLate'").collect()] == [19]
+    assert kept.count() == 1200
